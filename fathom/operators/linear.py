@@ -14,13 +14,14 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathom.operators.linear_model import LinearModel
-from fathom.operators.moments import feature_moments
+from fathom.operators.moments import feature_moments, fold_rows
 
 
 def least_squares(train: DataFrame, d: int, l2: float = 0.0, mean_loss: bool = False,
@@ -74,64 +75,87 @@ def logistic(train: DataFrame, d: int, reg: float, l1: bool, intercept: bool,
     )
 
 
+def _hinge_fold(theta: np.ndarray, d: int, delta: float):
+    p = d + 1
+
+    def fold_batch(pdf) -> np.ndarray:
+        x = np.stack(pdf["x"].to_numpy()).reshape(len(pdf), d)
+        xt = np.hstack([x, np.ones((len(pdf), 1))])
+        s = pdf["s"].to_numpy(dtype=float)
+        z = 1.0 - s * (xt @ theta)
+        quad = (z > 0) & (z < delta)
+        lin = z >= delta
+        loss = np.where(quad, z * z / (2 * delta), 0.0) + np.where(lin, z - delta / 2, 0.0)
+        dz = np.where(quad, z / delta, 0.0) + lin
+        out = np.empty(2 + p + p * p)
+        out[0] = loss.sum()
+        out[1] = len(pdf)
+        out[2 : 2 + p] = -(dz * s) @ xt
+        xq = xt[quad]
+        out[2 + p :] = ((xq.T @ xq) / delta).ravel()
+        return out
+
+    return fold_batch, 2 + p + p * p
+
+
 def _hinge_pass(rows: DataFrame, theta: np.ndarray, d: int, delta: float, lam: float):
-    """Smoothed objective, gradient and Hessian at theta = (w, b), from one aggregate."""
+    """Smoothed objective, gradient and Hessian at theta = (w, b), from one pass."""
     p = d + 1
-    m: Column = F.lit(float(theta[d]))
-    for j in range(d):
-        if theta[j] != 0.0:
-            m = m + F.col(f"x{j}") * F.lit(float(theta[j]))
-    s = F.col("s")
-    z = F.lit(1.0) - s * m
-    loss = F.when(z <= 0, 0.0).when(z < delta, z * z / (2 * delta)).otherwise(z - delta / 2)
-    dz = F.when(z <= 0, 0.0).when(z < delta, z / delta).otherwise(1.0)
-    quad = F.when((z > 0) & (z < delta), 1.0 / delta).otherwise(0.0)
-    xs = [F.col(f"x{j}") for j in range(d)] + [F.lit(1.0)]
-    aggs = [F.sum(loss).alias("f"), F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(-dz * s * xs[j]).alias(f"g{j}") for j in range(p)]
-    aggs += [F.sum(quad * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(p) for j in range(i, p)]
-    row = rows.agg(*aggs).first()
-    n = float(row["n"])
+    fold_batch, size = _hinge_fold(theta, d, delta)
+    total = fold_rows(rows, fold_batch, size)
+    n = max(total[1], 1.0)
     w = theta.copy()
     w[d] = 0.0
-    f = row["f"] / n + lam / 2 * float(w @ w)
-    g = np.array([row[f"g{j}"] for j in range(p)]) / n + lam * w
-    h = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            h[i, j] = h[j, i] = row[f"h{i}_{j}"] / n
+    f = total[0] / n + lam / 2 * float(w @ w)
+    g = total[2 : 2 + p] / n + lam * w
+    h = total[2 + p :].reshape(p, p) / n
     h[:d, :d] += lam * np.eye(d)
     return f, g, h
 
 
+def _linear_svc_start(rows: DataFrame, d: int, lam: float) -> np.ndarray:
+    """A starting point from ``pyspark.ml``'s LinearSVC (L-BFGS on the unsmoothed hinge)."""
+    from pyspark.ml.classification import LinearSVC
+
+    vec = rows.select(array_to_vector("x").alias("v"), ((F.col("s") + 1.0) / 2.0).alias("y"))
+    model = LinearSVC(featuresCol="v", labelCol="y", regParam=lam, standardization=False, fitIntercept=True,
+                      maxIter=200, tol=1e-9).fit(vec)
+    return np.append(model.coefficients.toArray(), model.intercept)
+
+
 def hinge_l2(train: DataFrame, d: int, lam: float, features: str = "features", label: str = "label",
-             deltas=tuple(10.0 ** -k for k in range(0, 10)), newton_steps: int = 30) -> LinearModel:
-    """Minimise mean max(0, 1 - s (w.x + b)) + lam / 2 |w|^2 with an unpenalised intercept b."""
-    from pyspark import StorageLevel
+             deltas=tuple(2.0 * 10.0 ** -k for k in range(0, 10)), newton_steps: int = 30) -> LinearModel:
+    """Minimise mean max(0, 1 - s (w.x + b)) + lam / 2 |w|^2 with an unpenalised intercept b.
 
+    Newton's method on a hinge smoothed over a width delta (quadratic on (0, delta)), warm
+    started as delta shrinks; the smoothed minimiser converges to the exact one as delta -> 0.
+    Each Newton step is one pass over the cached rows (gradient and Hessian together).
+    """
     rows = train.select(
-        *[F.get(F.col(features), j).alias(f"x{j}") for j in range(d)],
-        (F.col(label).cast("double") * 2.0 - 1.0).alias("s"),
+        F.col(features).alias("x"), (F.col(label).cast("double") * 2.0 - 1.0).alias("s")
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         theta = np.zeros(d + 1)
+        eye = np.eye(d + 1)
         for delta in deltas:
             f, g, h = _hinge_pass(rows, theta, d, delta, lam)
+            mu = 1e-6 * (np.trace(h) / (d + 1) + 1e-12)
             for _ in range(newton_steps):
-                step = np.linalg.lstsq(h + 1e-12 * np.eye(d + 1), g, rcond=None)[0]
-                t = 1.0
-                while t > 1e-8:
-                    cand = theta - t * step
-                    f2, g2, h2 = _hinge_pass(rows, cand, d, delta, lam)
-                    if f2 <= f - 1e-4 * t * float(g @ step) or f2 <= f:
-                        break
-                    t /= 2
-                if t <= 1e-8:
-                    break
-                improvement = f - f2
-                theta, f, g, h = cand, f2, g2, h2
-                if np.max(np.abs(t * step)) < 1e-12 or improvement < 1e-16:
+                step = np.linalg.solve(h + mu * eye, g)
+                decrement = float(g @ step)
+                if decrement < 1e-22:
                     break
+                cand = theta - step
+                f2, g2, h2 = _hinge_pass(rows, cand, d, delta, lam)
+                if f2 < f:
+                    theta, f, g, h = cand, f2, g2, h2
+                    mu = max(mu / 10, 1e-15)
+                    if f - f2 < 1e-16:
+                        break
+                else:
+                    mu *= 10
+                    if mu > 1e12:
+                        break
         return LinearModel(weights=theta[:d], intercept=float(theta[d]), has_intercept=True)
     finally:
         rows.unpersist()

@@ -89,13 +89,35 @@ def _sum_fn():
 
 
 def sum_arrays(partials: DataFrame, fan_in: int = DEFAULT_FAN_IN) -> np.ndarray | None:
-    """Element-wise sum of an ``m: array<double>`` column, combined through ``fan_in`` tasks."""
-    combined = partials.repartition(fan_in).mapInPandas(_sum_fn(), "m array<double>").collect()
+    """Element-wise sum of an ``m: array<double>`` column; at most ``fan_in`` rows reach the driver."""
+    if partials.rdd.getNumPartitions() > fan_in:
+        partials = partials.repartition(fan_in).mapInPandas(_sum_fn(), "m array<double>")
+    combined = partials.collect()
     if not combined:
         return None
     return np.sum([np.asarray(r["m"], dtype=float) for r in combined], axis=0)
 
 
+def fold_rows(df: DataFrame, fold_batch, size: int, fan_in: int = DEFAULT_FAN_IN) -> np.ndarray:
+    """Sum of ``fold_batch(pandas_batch) -> ndarray[size]`` over every Arrow batch of ``df``.
+
+    Each task folds its own batches; partials are combined through ``fan_in`` tasks.
+    """
+
+    def fold(batches):
+        acc = np.zeros(size)
+        seen = False
+        for pdf in batches:
+            if len(pdf):
+                acc += fold_batch(pdf)
+                seen = True
+        if seen:
+            yield pd.DataFrame({"m": [acc]})
+
+    total = sum_arrays(df.mapInPandas(fold, "m array<double>"), fan_in)
+    return np.zeros(size) if total is None else total
+
+
 def feature_moments(
     df: DataFrame, d: int, features: str = "features", label: str | None = None, fan_in: int = DEFAULT_FAN_IN
 ) -> Moments:
