@@ -10,6 +10,7 @@ from fathom.operators.pca import fit_pca
 from fathom.plans import inputs
 from fathom.session import read_table
 from fathom.sources.datasets import WINE_HEADER_MARKER, conversion_typed, song_rows
+from fathom.plans.sql_parts import VALID_CONVERSION, VALID_SONG, VALID_WINE, scored_sql, seeded_unit_sql
 from fathom.sources.libsvm import dense_features
 
 NEEDLES = ("a", "b")
@@ -138,3 +139,52 @@ def column_stats(spark: SparkSession, root: str) -> DataFrame:
 def dense_sparse_rows(spark: SparkSession, root: str) -> DataFrame:
     rows = inputs.sparse(spark, root)
     return rows.withColumn("features", dense_features(inputs.SPARSE_D))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LINES_WITHOUT_HEADER_SQL = "SELECT line_id, file_name, line_no, line FROM wine_lines WHERE NOT contains(line, 'quality')"
+
+LINES_CONTAINING_SQL = """
+SELECT 'a' AS needle, count(*) FILTER (WHERE contains(value, 'a')) AS n_lines FROM text_lines
+UNION ALL
+SELECT 'b', count(*) FILTER (WHERE contains(value, 'b')) FROM text_lines
+"""
+
+GOOD_WINE_LABEL_SQL = f"""
+SELECT line_id, v[12] AS quality, CASE WHEN v[12] >= 7 THEN 1.0 ELSE 0.0 END AS label FROM ({VALID_WINE})
+"""
+
+CONVERSION_DOCUMENTS_SQL = f"""
+SELECT line_id AS id, array_to_string(cells[2:61], ' ') AS text, v[1] AS label FROM ({VALID_CONVERSION})
+"""
+
+WINE_SEEDED_SPLIT_SQL = f"""
+SELECT line_id, {seeded_unit_sql('line_id')} AS u,
+       CASE WHEN {seeded_unit_sql('line_id')} < 0.6 THEN 'train' ELSE 'test' END AS split
+FROM ({VALID_WINE})
+"""
+
+WINE_EXACT_SPLIT_SQL = f"""
+WITH o AS (
+  SELECT line_id, row_number() OVER (ORDER BY {seeded_unit_sql('line_id')}, line_id) - 1 AS pos FROM ({VALID_WINE})
+)
+SELECT line_id, pos, CASE WHEN pos < ceil(0.4 * (SELECT count(*) FROM o)) THEN 'test' ELSE 'train' END AS split FROM o
+"""
+
+WINE_FOLDS_SQL = f"""
+SELECT line_id, CAST((row_number() OVER (ORDER BY {seeded_unit_sql('line_id', 33)}, line_id) - 1) % 5 AS INTEGER) AS fold
+FROM ({VALID_WINE})
+"""
+
+LINE_ARRIVAL_INDEX_SQL = """
+SELECT file_name, line_no, row_number() OVER (ORDER BY arrival_ts, file_name, line_no) - 1 AS idx FROM text_lines
+"""
+
+MISCLASSIFIED_ROWS_SQL = f"""
+SELECT run_id, row_id, label, prediction FROM ({scored_sql(('binary', 'multiclass'))}) WHERE prediction <> label
+"""
+
+SONG_YEAR_TOTALS_SQL = f"""
+SELECT count(*) AS n, sum(v[1]) AS sum_label, avg(v[1]) AS mean_label FROM ({VALID_SONG})
+"""
