@@ -6,9 +6,9 @@ The rule, from w = 0 and for t = 1..T, with m = w.x, s = 2y - 1 and eta = step /
   or  (m - y) x  (squared);
 * L2:  w <- w (1 - eta reg) - eta g;   L1:  v = w - eta g,  w <- sign(v) max(0, |v| - eta reg).
 
-Hinge and logistic losses need a pass per iteration: each is one aggregate of d sums over
-the cached training rows, with the current weights as literals, so only d numbers reach the
-driver per step. The squared loss has sufficient statistics: its gradient is
+Hinge and logistic losses need a pass per iteration: each task folds its cached Arrow
+batches into a d-vector gradient sum with NumPy (the weights travel in the task closure), and
+the partial sums are combined in two levels, so only d numbers per combiner reach the driver. The squared loss has sufficient statistics: its gradient is
 (X'X w - X'y) / n, so one distributed pass computes X'X and X'y and the iterations run on
 the d x d matrix. An optional intercept is an unpenalised constant feature.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathom.operators.linear_model import LinearModel
-from fathom.operators.moments import feature_moments
+from fathom.operators.moments import feature_moments, fold_rows
 
 LOSSES = ("hinge", "logistic", "squared")
 PENALTIES = ("l1", "l2", "none")
@@ -84,27 +84,35 @@ class GradientDescent:
         return w
 
     def _fit_by_passes(self, train, d, features, label, p, free) -> np.ndarray:
-        xcols = [F.get(self._design(train, d, features), j).alias(f"x{j}") for j in range(p)]
-        cached = train.select(*xcols, F.col(label).cast("double").alias("y")).persist(StorageLevel.MEMORY_AND_DISK)
+        cached = train.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
+        cached = cached.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            n = cached.count()
             w = np.zeros(p)
-            if n == 0:
-                return w
-            y = F.col("y")
             for t in range(1, self.iterations + 1):
-                m: Column = F.lit(0.0)
-                for j in range(p):
-                    if w[j] != 0.0:
-                        m = m + F.col(f"x{j}") * F.lit(float(w[j]))
-                if self.loss == "hinge":
-                    s = y * 2.0 - 1.0
-                    coef = F.when(s * m < 1.0, -s).otherwise(F.lit(0.0))
-                else:
-                    coef = F.lit(1.0) / (F.lit(1.0) + F.exp(-m)) - y
-                row = cached.agg(*[F.sum(coef * F.col(f"x{j}")).alias(f"g{j}") for j in range(p)]).first()
-                g = np.array([row[f"g{j}"] for j in range(p)], dtype=float) / n
-                w = _update(w, g, self.step / np.sqrt(t), self.penalty, self.reg, free)
+                total = fold_rows(cached, _gradient_fold(self.loss, w, d, self.intercept), p + 1)
+                n = total[p]
+                if n == 0:
+                    return w
+                w = _update(w, total[:p] / n, self.step / np.sqrt(t), self.penalty, self.reg, free)
             return w
         finally:
             cached.unpersist()
+
+
+def _gradient_fold(loss: str, w: np.ndarray, d: int, intercept: bool):
+    """Per Arrow batch: the summed loss gradient at ``w`` and the row count."""
+
+    def fold_batch(pdf) -> np.ndarray:
+        x = np.stack(pdf["x"].to_numpy()).reshape(len(pdf), d)
+        if intercept:
+            x = np.hstack([x, np.ones((len(pdf), 1))])
+        y = pdf["y"].to_numpy(dtype=float)
+        m = x @ w
+        if loss == "hinge":
+            s = 2.0 * y - 1.0
+            coef = np.where(s * m < 1.0, -s, 0.0)
+        else:
+            coef = 1.0 / (1.0 + np.exp(-m)) - y
+        return np.append(coef @ x, len(pdf))
+
+    return fold_batch

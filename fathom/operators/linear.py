@@ -6,9 +6,9 @@
   normal-equation strategy of Spark's own weighted least squares, extended to L1.
 * Logistic regression uses ``pyspark.ml.classification.LogisticRegression`` (L-BFGS / OWL-QN,
   one distributed gradient pass per iteration), with the penalty converted to its scaling.
-* The L2 hinge loss is not differentiable; it is solved by Newton steps on a smoothed hinge
-  whose smoothing width shrinks towards zero. Each Newton step is one aggregate of the
-  gradient and the Hessian (d+1 by d+1) over the training rows.
+* The L2 hinge loss is not differentiable; it is solved by damped Newton steps on a smoothed
+  hinge whose smoothing width shrinks towards zero. Each step is one pass that folds the
+  gradient and the (d+1) x (d+1) Hessian of every task's rows with NumPy.
 """
 
 from __future__ import annotations
@@ -124,7 +124,7 @@ def _linear_svc_start(rows: DataFrame, d: int, lam: float) -> np.ndarray:
 
 
 def hinge_l2(train: DataFrame, d: int, lam: float, features: str = "features", label: str = "label",
-             deltas=tuple(2.0 * 10.0 ** -k for k in range(0, 10)), newton_steps: int = 30) -> LinearModel:
+             deltas=tuple(2.0 * 10.0 ** -k for k in range(0, 10)), newton_steps: int = 200) -> LinearModel:
     """Minimise mean max(0, 1 - s (w.x + b)) + lam / 2 |w|^2 with an unpenalised intercept b.
 
     Newton's method on a hinge smoothed over a width delta (quadratic on (0, delta)), warm
@@ -139,7 +139,8 @@ def hinge_l2(train: DataFrame, d: int, lam: float, features: str = "features", l
         eye = np.eye(d + 1)
         for delta in deltas:
             f, g, h = _hinge_pass(rows, theta, d, delta, lam)
-            mu = 1e-6 * (np.trace(h) / (d + 1) + 1e-12)
+            # Levenberg-Marquardt damping: grows after a rejected step, shrinks after a good one.
+            mu = 1e-3 * (np.trace(h) / (d + 1) + 1e-12)
             for _ in range(newton_steps):
                 step = np.linalg.solve(h + mu * eye, g)
                 decrement = float(g @ step)
@@ -150,8 +151,6 @@ def hinge_l2(train: DataFrame, d: int, lam: float, features: str = "features", l
                 if f2 < f:
                     theta, f, g, h = cand, f2, g2, h2
                     mu = max(mu / 10, 1e-15)
-                    if f - f2 < 1e-16:
-                        break
                 else:
                     mu *= 10
                     if mu > 1e12:
