@@ -184,18 +184,23 @@ def roc_auc(scored: DataFrame, partitions: int | None = None) -> DataFrame:
     return totals.select("run_id", "positives", "negatives", auc.alias("auc"))
 
 
-def _count_at_most(score: Column, thresholds: Column, size: int) -> Column:
-    """Number of entries of a sorted array that are <= score, by binary search."""
-    lo: Column = F.lit(0)
+def _with_count_at_most(df: DataFrame, score: str, thresholds: str, size: int, out: str) -> DataFrame:
+    """Add ``out``: entries of a sorted array column that are <= score, by binary search.
+
+    Each halving step is its own projection over the previous step's column, so the
+    expression stays linear in the number of steps.
+    """
     step = 1
     while step * 2 <= size:
         step *= 2
+    df = df.withColumn(out, F.lit(0))
+    lo = F.col(out)
     while step >= 1:
         probe = lo + step
-        ok = (probe <= F.size(thresholds)) & (F.try_element_at(thresholds, probe) <= score)
-        lo = F.when(ok, probe).otherwise(lo)
+        ok = (probe <= F.size(thresholds)) & (F.try_element_at(F.col(thresholds), probe) <= F.col(score))
+        df = df.withColumn(out, F.when(ok, probe).otherwise(lo))
         step //= 2
-    return lo
+    return df
 
 
 def roc_auc_binned(scored: DataFrame, bins: int = AUC_BINS) -> DataFrame:
@@ -209,9 +214,7 @@ def roc_auc_binned(scored: DataFrame, bins: int = AUC_BINS) -> DataFrame:
     thresholds = rows.groupBy("run_id").agg(
         F.array_sort(F.array_distinct(F.percentile_approx("score", probs, 10 * bins))).alias("thr")
     )
-    bucketed = counts.join(F.broadcast(thresholds), "run_id").withColumn(
-        "bucket", _count_at_most(F.col("score"), F.col("thr"), bins)
-    )
+    bucketed = _with_count_at_most(counts.join(F.broadcast(thresholds), "run_id"), "score", "thr", bins, "bucket")
     per_bucket = bucketed.groupBy("run_id", "bucket").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     earlier = Window.partitionBy("run_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     area = per_bucket.withColumn("neg_before", F.coalesce(F.sum("neg").over(earlier), F.lit(0)))
