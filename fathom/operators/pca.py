@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from fathom.operators.moments import feature_moments
 
@@ -41,7 +42,28 @@ class PrincipalComponents:
         return F.array(*out)
 
     def project(self, df: DataFrame, features: str = "features", out: str | None = None) -> DataFrame:
-        return df.withColumn(out or features, self.expression(features))
+        """Replace (or add) the projected features: one matrix product per Arrow batch.
+
+        A k x d product written as column expressions grows with k * d and defeats code
+        generation for wide inputs; per batch it is a single BLAS call inside the task.
+        """
+        out = out or features
+        basis = self.components.T.copy()
+        d = basis.shape[0]
+        fields = [f for f in df.schema.fields if f.name != out]
+        schema = StructType(fields + [StructField(out, ArrayType(DoubleType()))])
+        names = [f.name for f in schema.fields]
+
+        def project_batches(batches):
+            for pdf in batches:
+                if len(pdf) == 0:
+                    continue
+                x = np.stack(pdf[features].to_numpy()).reshape(len(pdf), d)
+                pdf = pdf.copy()
+                pdf[out] = list(x @ basis)
+                yield pdf[names]
+
+        return df.mapInPandas(project_batches, schema)
 
     def loadings(self, spark: SparkSession) -> DataFrame:
         rows = [

@@ -39,12 +39,13 @@ class FittedScaler:
     def transform(self, df: DataFrame, features: str = "features", out: str | None = None) -> DataFrame:
         return df.withColumn(out or features, self.expression(features))
 
-    def as_sql_transformer(self, features: str = "features", out: str = "scaled") -> SQLTransformer:
-        """The same scaling as a persistable ``pyspark.ml`` stage adding column ``out``."""
+    def as_sql_transformer(self, features: str = "features", prefix: str = "scaled_") -> SQLTransformer:
+        """The same scaling as a persistable ``pyspark.ml`` stage: one column ``<prefix>j`` per feature."""
         parts = [
-            f"(get({features}, {j}) - ({float(self.shift[j])!r})) * ({float(self.factor[j])!r})" for j in range(self.d)
+            f"(get({features}, {j}) - ({float(self.shift[j])!r})) * ({float(self.factor[j])!r}) AS {prefix}{j}"
+            for j in range(self.d)
         ]
-        return SQLTransformer(statement=f"SELECT *, array({', '.join(parts)}) AS {out} FROM __THIS__")
+        return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
 
 
 def _stats(train: DataFrame, d: int, features: str, agg) -> np.ndarray:

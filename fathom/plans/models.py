@@ -7,7 +7,7 @@ when fitted, is feature_idx -1.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -221,8 +221,8 @@ def model_save_load(spark, root):
     prep = inputs.wine_prepared(spark, root, target="quality")
     raw = inputs.split_rows(inputs.wine(spark, root).select("line_id", F.col("quality").alias("label"), "features"))
     pipeline = Pipeline(stages=[
-        prep.scaler.as_sql_transformer("features", "scaled"),
-        SQLTransformer(statement="SELECT *, array_to_vector(scaled) AS scaled_vec FROM __THIS__"),
+        prep.scaler.as_sql_transformer("features", "scaled_"),
+        VectorAssembler(inputCols=[f"scaled_{j}" for j in range(prep.d)], outputCol="scaled_vec"),
         LinearRegression(featuresCol="scaled_vec", labelCol="label", solver="normal", regParam=0.0,
                          standardization=False, fitIntercept=True),
     ])
