@@ -22,7 +22,7 @@ def fit_kmeans(train: DataFrame, features: str = "features", k: int = K, max_ite
     """Centres (k x d, sorted lexicographically so the result does not depend on cluster ids)."""
     vec = train.select(array_to_vector(F.col(features)).alias("v"))
     model = KMeans(featuresCol="v", k=k, maxIter=max_iter, seed=seed).fit(vec)
-    centres = np.array([c.toArray() for c in model.clusterCenters()])
+    centres = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
     order = np.lexsort(centres.T[::-1])
     return centres[order]
 

@@ -99,6 +99,38 @@ class GradientDescent:
             cached.unpersist()
 
 
+def fit_together(estimators: list["GradientDescent"], train: DataFrame, d: int, features: str = "features",
+                 label: str = "label") -> list[LinearModel]:
+    """Fit several hinge/logistic presets with one pass per iteration over the same rows.
+
+    Each pass folds every model's gradient at once, so k models cost the passes of one.
+    """
+    if not estimators:
+        return []
+    if any(e.loss == "squared" or e.intercept for e in estimators) or len({e.iterations for e in estimators}) > 1:
+        return [e.fit(train, d, features, label) for e in estimators]
+    cached = train.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
+    cached = cached.persist(StorageLevel.MEMORY_AND_DISK)
+    free = np.zeros(d, dtype=bool)
+    weights = [np.zeros(d) for _ in estimators]
+    try:
+        for t in range(1, estimators[0].iterations + 1):
+            folds = [_gradient_fold(e.loss, w, d, False) for e, w in zip(estimators, weights)]
+
+            def fold_all(pdf, folds=folds):
+                return np.concatenate([f(pdf) for f in folds])
+
+            total = fold_rows(cached, fold_all, len(estimators) * (d + 1))
+            for i, e in enumerate(estimators):
+                part = total[i * (d + 1) : (i + 1) * (d + 1)]
+                if part[d] == 0:
+                    continue
+                weights[i] = _update(weights[i], part[:d] / part[d], e.step / np.sqrt(t), e.penalty, e.reg, free)
+        return [LinearModel(weights=w) for w in weights]
+    finally:
+        cached.unpersist()
+
+
 def _gradient_fold(loss: str, w: np.ndarray, d: int, intercept: bool):
     """Per Arrow batch: the summed loss gradient at ``w`` and the row count."""
 

@@ -176,9 +176,9 @@ def conversion_pca_classification_job(spark: SparkSession, root: str) -> DataFra
         projected = pcs.top(k).project(prep.rows).cache()
         train = projected.where(F.col("split") == "train")
         test = projected.where(F.col("split") == "test")
-        for name, preset in (("svm_l1", models.SVM_L1), ("svm_l2", models.SVM_L2)):
-            loss, penalty, reg, step = preset
-            m = gradient.GradientDescent(loss=loss, penalty=penalty, reg=reg, step=step).fit(train, k)
+        presets = (("svm_l1", models.SVM_L1), ("svm_l2", models.SVM_L2))
+        ests = [gradient.GradientDescent(loss=lo, penalty=pe, reg=re, step=st) for _, (lo, pe, re, st) in presets]
+        for (name, _), m in zip(presets, gradient.fit_together(ests, train, k)):
             out.append((k, name, "auc", _auc(_scored_binary(test, m.margin()))))
         lr = linear.logistic(train, k, reg=0.01, l1=True, intercept=False)
         scored = _scored_binary(test, lr.margin())

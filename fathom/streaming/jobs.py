@@ -71,6 +71,36 @@ def broker_wordcount_result(spark: SparkSession, state_dir: str, with_end: bool
     return rows.select(*cols)
 
 
+def run_sliding_wordcount(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType,
+                          topic: str = "wordfeed", slide: str = "2 seconds", lateness: str | None = None) -> None:
+    """Slide-sized pane counts per word; sliding windows are rolled up from panes on read.
+
+    A 10-minute window sliding by 2 seconds holds 300 panes, so keeping pane counts as the
+    streaming state (one entry per pane and word) instead of window counts (300 per record)
+    cuts state and shuffle by up to 300 times.
+    """
+    run_broker_wordcount(spark, source_dir, state_dir, schema, topic, slide, None, lateness)
+
+
+def sliding_wordcount_result(spark: SparkSession, state_dir: str, length_seconds: int = 600,
+                             slide_seconds: int = 2) -> DataFrame:
+    """Sum the panes of every window [start, start + length) with start a multiple of the slide."""
+    panes = latest_rows(spark, state_dir, ["window_start", "word"], ["n"], WORD_SCHEMA)
+    per_window = length_seconds // slide_seconds
+    starts = F.transform(
+        F.sequence(F.lit(0), F.lit(per_window - 1)),
+        lambda k: F.timestamp_seconds(F.unix_seconds("window_start") - k * slide_seconds),
+    )
+    spread = panes.select(F.explode(starts).alias("start"), "word", "n")
+    windows = spread.groupBy("start", "word").agg(F.sum("n").alias("n"))
+    return windows.select(
+        F.col("start").alias("window_start"),
+        F.timestamp_seconds(F.unix_seconds("start") + length_seconds).alias("window_end"),
+        "word",
+        F.col("n").cast("bigint").alias("n"),
+    )
+
+
 def run_broker_landing(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType) -> None:
     """Land each distinct (topic, partition, offset) once, partitioned by topic."""
     records = read_parquet_stream(spark, source_dir, schema)

@@ -145,3 +145,23 @@ def test_intercept_is_not_penalised(spark):
     fit = gradient.GradientDescent(loss="squared", penalty="l2", reg=0.0, step=0.01, iterations=10, intercept=True)
     model = fit.fit(df, 1)
     assert model.has_intercept and model.intercept > 0
+
+
+def test_saved_model_scores_like_the_exact_fit(spark, data_dir, wine):
+    root = str(data_dir / "sf0.01")
+    prep, _ = wine
+    exact = linear.least_squares(prep.train, prep.d)
+    want = {r["line_id"]: r["p"] for r in prep.test.select("line_id", exact.margin().alias("p")).collect()}
+    got = {r["line_id"]: r["prediction"] for r in models.model_save_load(spark, root).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
+
+
+def test_models_fitted_together_equal_separate_fits(conversion):
+    prep, (x, y) = conversion
+    ests = [gradient.GradientDescent(*p[:2], reg=p[2], step=p[3], iterations=8) for p in (models.SVM_L1, models.LOGREG_L2)]
+    together = gradient.fit_together(ests, prep.train, prep.d)
+    for est, fit in zip(ests, together):
+        want = _gd_numpy(x, y, est.loss, est.penalty, est.reg, est.step, iters=8)
+        np.testing.assert_allclose(fit.weights, want, rtol=1e-7, atol=1e-10)
