@@ -86,12 +86,8 @@ def sliding_wordcount_result(spark: SparkSession, state_dir: str, length_seconds
                              slide_seconds: int = 2) -> DataFrame:
     """Sum the panes of every window [start, start + length) with start a multiple of the slide."""
     panes = latest_rows(spark, state_dir, ["window_start", "word"], ["n"], WORD_SCHEMA)
-    per_window = length_seconds // slide_seconds
-    starts = F.transform(
-        F.sequence(F.lit(0), F.lit(per_window - 1)),
-        lambda k: F.timestamp_seconds(F.unix_seconds("window_start") - k * slide_seconds),
-    )
-    spread = panes.select(F.explode(starts).alias("start"), "word", "n")
+    spread = panes.select(F.explode(window_starts("window_start", length_seconds, slide_seconds)).alias("start"),
+                          "word", "n")
     windows = spread.groupBy("start", "word").agg(F.sum("n").alias("n"))
     return windows.select(
         F.col("start").alias("window_start"),
@@ -145,55 +141,68 @@ def word_result(spark: SparkSession, state_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- posts and tags
 
 
+def window_starts(pane_start: str, length_seconds: int, slide_seconds: int):
+    """Starts of the sliding windows [s, s + length) that contain the pane starting at ``pane_start``."""
+    per_window = length_seconds // slide_seconds
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(per_window - 1)),
+        lambda k: F.timestamp_seconds(F.unix_seconds(pane_start) - k * slide_seconds),
+    )
+
+
 def run_tag_counts(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType,
-                   lengths: tuple[int, ...] = (60, 10), slide: int = 2, lateness: str | None = None) -> None:
-    """Tag counts per sliding window, for several window lengths in one query."""
+                   slide: str = "2 seconds", lateness: str | None = None) -> None:
+    """Tag counts per slide-sized pane; sliding windows of any length are rolled up on read."""
     posts = _stream(spark, source_dir, schema, "ts", lateness).dropDuplicates(["post_id"])
-    tagged = counters.tags(posts)
-    per_length = [
-        tagged.select(F.lit(sec).alias("window_seconds"), F.window("ts", f"{sec} seconds", f"{slide} seconds").alias("w"), "tag")
-        for sec in lengths
-    ]
-    union = per_length[0]
-    for other in per_length[1:]:
-        union = union.unionByName(other)
-    counts = union.groupBy("window_seconds", "w", "tag").agg(F.count(F.lit(1)).alias("n"))
-    run_updates(counts.select("window_seconds", F.col("w.start").alias("window_start"), "tag", "n"), state_dir)
+    panes = counters.window_counts(counters.tags(posts), "tag", slide)
+    run_updates(panes.drop("window_end"), state_dir)
 
 
-def popular_tags_result(spark: SparkSession, state_dir: str, top: int = 10) -> DataFrame:
+def _tag_panes(spark: SparkSession, state_dir: str) -> DataFrame:
+    return latest_rows(spark, state_dir, ["window_start", "tag"], ["n"],
+                       "window_start timestamp, tag string, n bigint")
+
+
+def popular_tags_result(spark: SparkSession, state_dir: str, lengths: tuple[int, ...] = (60, 10),
+                        slide_seconds: int = 2, top: int = 10) -> DataFrame:
     """Top tags per window (n descending, then tag) with the window's number of distinct tags."""
     from pyspark.sql import Window
 
-    counts = latest_rows(
-        spark, state_dir, ["window_seconds", "window_start", "tag"], ["n"],
-        "window_seconds int, window_start timestamp, tag string, n bigint",
-    )
-    per_window = Window.partitionBy("window_seconds", "window_start")
+    panes = _tag_panes(spark, state_dir)
+    spreads = [
+        panes.select(F.lit(sec).alias("window_seconds"),
+                     F.explode(window_starts("window_start", sec, slide_seconds)).alias("start"), "tag", "n")
+        for sec in lengths
+    ]
+    spread = spreads[0]
+    for other in spreads[1:]:
+        spread = spread.unionByName(other)
+    counts = spread.groupBy("window_seconds", "start", "tag").agg(F.sum("n").alias("n"))
+    per_window = Window.partitionBy("window_seconds", "start")
     ranked = counts.withColumn("rank", F.row_number().over(per_window.orderBy(F.col("n").desc(), F.col("tag"))))
     ranked = ranked.withColumn("distinct_tags", F.count(F.lit(1)).over(per_window))
     return ranked.where(F.col("rank") <= top).select(
-        F.col("window_seconds").cast("int"), "window_start", F.col("rank").cast("int"), "tag", "n",
-        F.col("distinct_tags").cast("bigint"),
+        F.col("window_seconds").cast("int"), F.col("start").alias("window_start"), F.col("rank").cast("int"),
+        "tag", F.col("n").cast("bigint"), F.col("distinct_tags").cast("bigint"),
     )
 
 
 def run_distinct_tags(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType,
-                      length: str = "60 seconds", slide: str = "2 seconds", rsd: float = 0.01,
-                      lateness: str | None = None) -> None:
-    """Approximate distinct tags per sliding window (HyperLogLog++ sketch state)."""
+                      slide: str = "2 seconds", lateness: str | None = None) -> None:
+    """Tags seen per pane (the stream state); distinct counts per window are estimated on read."""
     tagged = counters.tags(_stream(spark, source_dir, schema, "ts", lateness))
-    counts = tagged.groupBy(F.window("ts", length, slide).alias("w")).agg(
-        F.approx_count_distinct("tag", rsd).alias("approx_distinct_tags")
-    )
-    run_updates(
-        counts.select(F.col("w.start").alias("window_start"), F.col("approx_distinct_tags").cast("double")), state_dir
-    )
+    run_updates(counters.window_counts(tagged, "tag", slide).drop("window_end"), state_dir)
 
 
-def distinct_tags_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_rows(spark, state_dir, ["window_start"], ["approx_distinct_tags"],
-                       "window_start timestamp, approx_distinct_tags double")
+def distinct_tags_result(spark: SparkSession, state_dir: str, length_seconds: int = 60,
+                         slide_seconds: int = 2, lg_k: int = 12) -> DataFrame:
+    """HyperLogLog sketch per pane, merged over the panes of each sliding window."""
+    sketches = _tag_panes(spark, state_dir).groupBy("window_start").agg(F.hll_sketch_agg("tag", lg_k).alias("sk"))
+    spread = sketches.select(F.explode(window_starts("window_start", length_seconds, slide_seconds)).alias("start"), "sk")
+    merged = spread.groupBy("start").agg(F.hll_union_agg("sk").alias("sk"))
+    return merged.select(
+        F.col("start").alias("window_start"), F.hll_sketch_estimate("sk").cast("double").alias("approx_distinct_tags")
+    )
 
 
 # ---------------------------------------------------------------- page views
@@ -222,13 +231,20 @@ def pageviews_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def run_error_rate(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType,
-                   length: str = "30 seconds", slide: str = "2 seconds", lateness: str | None = None) -> None:
+                   slide: str = "2 seconds", lateness: str | None = None) -> None:
+    """Views and errors per (pane, zip code); sliding windows are rolled up on read."""
     lines = _stream(spark, source_dir, schema, "recv_ts", lateness)
     views = counters.parse_pageviews(lines).where(F.col("ok"))
-    run_updates(counters.error_counts(views, length, slide), state_dir)
+    run_updates(counters.error_counts(views, slide, slide), state_dir)
 
 
-def error_rate_result(spark: SparkSession, state_dir: str, alert_above: float = 0.05) -> DataFrame:
-    counts = latest_rows(spark, state_dir, ["window_start", "zip_code"], ["views", "errors"],
-                         "window_start timestamp, zip_code int, views bigint, errors bigint")
-    return counters.with_error_rate(counts, alert_above)
+def error_rate_result(spark: SparkSession, state_dir: str, length_seconds: int = 30, slide_seconds: int = 2,
+                      alert_above: float = 0.05) -> DataFrame:
+    panes = latest_rows(spark, state_dir, ["window_start", "zip_code"], ["views", "errors"],
+                        "window_start timestamp, zip_code int, views bigint, errors bigint")
+    spread = panes.select(F.explode(window_starts("window_start", length_seconds, slide_seconds)).alias("start"),
+                          "zip_code", "views", "errors")
+    counts = spread.groupBy("start", "zip_code").agg(
+        F.sum("views").cast("bigint").alias("views"), F.sum("errors").cast("bigint").alias("errors")
+    )
+    return counters.with_error_rate(counts.withColumnRenamed("start", "window_start"), alert_above)
