@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fathom.plans.inputs import SPARSE_D
+from fathom.plans.sql_parts import VALID_CONVERSION, VALID_SONG, VALID_WINE
 from fathom.session import read_table, scratch_dir
 from fathom.sources.datasets import WINE_FEATURES, conversion_typed, song_typed, wine_typed
 from fathom.sources.delimited import land
@@ -45,3 +46,14 @@ def conversion_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
 def sparse_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
     typed = parse_libsvm(read_table(spark, root, "sparse_lines"), SPARSE_D).drop("line")
     return _land_and_read(spark, typed, "sparse_lines", ["line_id", "label", "size", "indices", "values"])
+
+
+# ---------------------------------------------------------------- SQL restatements (DuckDB)
+
+WINE_ROWS_SQL = "SELECT line_id, file_name, line_no, " + ", ".join(
+    f"v[{i + 1}] AS {name}" for i, name in enumerate([*WINE_FEATURES, "quality"])
+) + f" FROM ({VALID_WINE})"
+
+SONG_ROWS_SQL = f"SELECT line_id, v[1] AS label, v[2:91] AS features FROM ({VALID_SONG})"
+
+CONVERSION_ROWS_SQL = f"SELECT line_id, v[1] AS label, v[2:61] AS features FROM ({VALID_CONVERSION})"

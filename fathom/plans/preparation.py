@@ -141,7 +141,7 @@ def dense_sparse_rows(spark: SparkSession, root: str) -> DataFrame:
     return rows.withColumn("features", dense_features(inputs.SPARSE_D))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- SQL restatements (DuckDB)
 
 LINES_WITHOUT_HEADER_SQL = "SELECT line_id, file_name, line_no, line FROM wine_lines WHERE NOT contains(line, 'quality')"
 

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that restate what the jobs compute."""
+"""Shared pieces of the SQL restatements (DuckDB dialect) that restate what the jobs compute."""
 
 # Characters trimmed around a cell: space, tab, carriage return, line feed.
 TRIM_CHARS = "' ' || chr(9) || chr(13) || chr(10)"
