@@ -7,11 +7,14 @@ arithmetic expression over the k literal centres, and the row keeps the smallest
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.operators.moments import fold_rows
+
 K = 5
 MAX_ITER = 30
 SEED = 42
@@ -20,8 +23,12 @@ SEED = 42
 def fit_kmeans(train: DataFrame, features: str = "features", k: int = K, max_iter: int = MAX_ITER,
                seed: int = SEED) -> np.ndarray:
     """Centres (k x d, sorted lexicographically so the result does not depend on cluster ids)."""
-    vec = train.select(array_to_vector(F.col(features)).alias("v"))
-    model = KMeans(featuresCol="v", k=k, maxIter=max_iter, seed=seed).fit(vec)
+    # Materialise the vectors once; every k-means iteration rescans them.
+    vec = train.select(array_to_vector(F.col(features)).alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(featuresCol="v", k=k, maxIter=max_iter, seed=seed).fit(vec)
+    finally:
+        vec.unpersist()
     centres = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
     order = np.lexsort(centres.T[::-1])
     return centres[order]
@@ -53,8 +60,24 @@ def nearest_cluster(features: str, centres: np.ndarray) -> Column:
 
 
 def kmeans_cost(df: DataFrame, centres: np.ndarray, features: str = "features") -> DataFrame:
-    """``(n, cost)``: rows and their summed squared distance to the nearest centre."""
-    return df.agg(F.count(F.lit(1)).alias("n"), F.sum(nearest_distance(features, centres)).alias("cost"))
+    """``(n, cost)``: rows and their summed squared distance to the nearest centre.
+
+    One pass: each task computes its rows' distances to the k centres as a NumPy matrix
+    product per Arrow batch and keeps the per-row minimum; only (n, cost) partials combine.
+    """
+    c = np.asarray(centres, dtype=float)
+    d = c.shape[1]
+    c_sq = (c * c).sum(axis=1)
+
+    def fold_batch(pdf) -> np.ndarray:
+        x = np.stack(pdf["x"].to_numpy()).reshape(len(pdf), d)
+        dist = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ c.T) + c_sq[None, :]
+        return np.array([len(pdf), float(np.maximum(dist.min(axis=1), 0.0).sum())])
+
+    total = fold_rows(df.select(F.col(features).alias("x")), fold_batch, 2)
+    spark = df.sparkSession
+    n = int(total[0])
+    return spark.createDataFrame([(n, float(total[1]) if n else None)], "n bigint, cost double")
 
 
 def centres_table(spark: SparkSession, centres: np.ndarray) -> DataFrame:
