@@ -13,6 +13,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
@@ -75,86 +77,151 @@ def logistic(train: DataFrame, d: int, reg: float, l1: bool, intercept: bool,
     )
 
 
-def _hinge_fold(theta: np.ndarray, d: int, delta: float):
+@dataclass
+class HingeTask:
+    """One L2 hinge fit inside a shared pass.
+
+    ``positive`` and ``group`` select the task's rows and labels from the pass columns: a row
+    counts when ``group`` is None or its ``g`` value differs from ``group`` (leave-one-group-out
+    training), and its sign is +1 when ``y == positive``. ``shift`` and ``factor`` scale the raw
+    features of the pass for this task.
+    """
+
+    positive: float = 1.0
+    group: int | None = None
+    shift: np.ndarray | None = None
+    factor: np.ndarray | None = None
+
+
+class _Damped:
+    """Levenberg-Marquardt steps on a smoothed hinge, driven one evaluation at a time."""
+
+    def __init__(self, d: int, deltas, steps: int):
+        self.theta = np.zeros(d + 1)
+        self.eye = np.eye(d + 1)
+        self.deltas = list(deltas)
+        self.level = 0
+        self.steps = steps
+        self.taken = 0
+        self.fgh = None
+        self.cand = None
+        self.mu = 0.0
+
+    @property
+    def done(self) -> bool:
+        return self.level >= len(self.deltas)
+
+    @property
+    def delta(self) -> float:
+        return self.deltas[self.level]
+
+    def point(self) -> np.ndarray:
+        return self.theta if self.fgh is None else self.cand
+
+    def _next_level(self) -> None:
+        self.level += 1
+        self.fgh = None
+        self.taken = 0
+
+    def _propose(self) -> None:
+        f, g, h = self.fgh
+        step = np.linalg.solve(h + self.mu * self.eye, g)
+        if float(g @ step) < 1e-22 or self.taken >= self.steps:
+            self._next_level()
+            return
+        self.cand = self.theta - step
+        self.taken += 1
+
+    def feed(self, f: float, g: np.ndarray, h: np.ndarray) -> None:
+        if self.fgh is None:
+            self.fgh = (f, g, h)
+            self.mu = 1e-3 * (np.trace(h) / len(g) + 1e-12)
+        elif f < self.fgh[0]:
+            self.theta, self.fgh = self.cand, (f, g, h)
+            self.mu = max(self.mu / 10, 1e-15)
+        else:
+            self.mu *= 10
+            if self.mu > 1e12:
+                self._next_level()
+                return
+        self._propose()
+
+
+def _hinge_fold_many(tasks: list[HingeTask], points: list[np.ndarray], deltas: list[float], d: int):
     p = d + 1
+    size = 2 + p + p * p
 
     def fold_batch(pdf) -> np.ndarray:
-        x = np.stack(pdf["x"].to_numpy()).reshape(len(pdf), d)
-        xt = np.hstack([x, np.ones((len(pdf), 1))])
-        s = pdf["s"].to_numpy(dtype=float)
-        z = 1.0 - s * (xt @ theta)
-        quad = (z > 0) & (z < delta)
-        lin = z >= delta
-        loss = np.where(quad, z * z / (2 * delta), 0.0) + np.where(lin, z - delta / 2, 0.0)
-        dz = np.where(quad, z / delta, 0.0) + lin
-        out = np.empty(2 + p + p * p)
-        out[0] = loss.sum()
-        out[1] = len(pdf)
-        out[2 : 2 + p] = -(dz * s) @ xt
-        xq = xt[quad]
-        out[2 + p :] = ((xq.T @ xq) / delta).ravel()
+        raw = np.stack(pdf["x"].to_numpy()).reshape(len(pdf), d)
+        y = pdf["y"].to_numpy(dtype=float)
+        grp = pdf["g"].to_numpy() if "g" in pdf else None
+        out = np.zeros(size * len(tasks))
+        for i, (task, theta, delta) in enumerate(zip(tasks, points, deltas)):
+            keep = np.ones(len(pdf), dtype=bool) if task.group is None else grp != task.group
+            x = raw[keep]
+            if task.shift is not None:
+                x = (x - task.shift) * task.factor
+            xt = np.hstack([x, np.ones((len(x), 1))])
+            s = np.where(y[keep] == task.positive, 1.0, -1.0)
+            z = 1.0 - s * (xt @ theta)
+            quad = (z > 0) & (z < delta)
+            lin = z >= delta
+            o = out[i * size : (i + 1) * size]
+            o[0] = (np.where(quad, z * z / (2 * delta), 0.0) + np.where(lin, z - delta / 2, 0.0)).sum()
+            o[1] = len(x)
+            o[2 : 2 + p] = -((np.where(quad, z / delta, 0.0) + lin) * s) @ xt
+            xq = xt[quad]
+            o[2 + p :] = ((xq.T @ xq) / delta).ravel()
         return out
 
-    return fold_batch, 2 + p + p * p
-
-
-def _hinge_pass(rows: DataFrame, theta: np.ndarray, d: int, delta: float, lam: float):
-    """Smoothed objective, gradient and Hessian at theta = (w, b), from one pass."""
-    p = d + 1
-    fold_batch, size = _hinge_fold(theta, d, delta)
-    total = fold_rows(rows, fold_batch, size)
-    n = max(total[1], 1.0)
-    w = theta.copy()
-    w[d] = 0.0
-    f = total[0] / n + lam / 2 * float(w @ w)
-    g = total[2 : 2 + p] / n + lam * w
-    h = total[2 + p :].reshape(p, p) / n
-    h[:d, :d] += lam * np.eye(d)
-    return f, g, h
+    return fold_batch, size * len(tasks)
 
 
-def _linear_svc_start(rows: DataFrame, d: int, lam: float) -> np.ndarray:
-    """A starting point from ``pyspark.ml``'s LinearSVC (L-BFGS on the unsmoothed hinge)."""
-    from pyspark.ml.classification import LinearSVC
+def hinge_l2_many(rows: DataFrame, d: int, lam: float, tasks: list[HingeTask],
+                  deltas=tuple(2.0 * 10.0 ** -k for k in range(0, 10)), newton_steps: int = 200) -> list[LinearModel]:
+    """Minimise mean max(0, 1 - s (w.x + b)) + lam / 2 |w|^2 for several tasks at once.
 
-    vec = rows.select(array_to_vector("x").alias("v"), ((F.col("s") + 1.0) / 2.0).alias("y"))
-    model = LinearSVC(featuresCol="v", labelCol="y", regParam=lam, standardization=False, fitIntercept=True,
-                      maxIter=200, tol=1e-9).fit(vec)
-    return np.append(model.coefficients.toArray(), model.intercept)
+    ``rows`` has ``x`` (features), ``y`` (label) and optionally ``g`` (group). Each pass folds
+    the smoothed objective, gradient and Hessian of every unfinished task, so k tasks cost the
+    passes of the slowest one rather than k times as many.
+    """
+    p = d + 1
+    size = 2 + p + p * p
+    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    solvers = [_Damped(d, deltas, newton_steps) for _ in tasks]
+    try:
+        while True:
+            active = [i for i, sv in enumerate(solvers) if not sv.done]
+            if not active:
+                break
+            fold_batch, total_size = _hinge_fold_many(
+                [tasks[i] for i in active], [solvers[i].point() for i in active], [solvers[i].delta for i in active], d
+            )
+            total = fold_rows(cached, fold_batch, total_size)
+            for j, i in enumerate(active):
+                part = total[j * size : (j + 1) * size]
+                n = max(part[1], 1.0)
+                theta = solvers[i].point()
+                w = theta.copy()
+                w[d] = 0.0
+                f = part[0] / n + lam / 2 * float(w @ w)
+                g = part[2 : 2 + p] / n + lam * w
+                h = part[2 + p :].reshape(p, p) / n
+                h[:d, :d] += lam * np.eye(d)
+                solvers[i].feed(f, g, h)
+        return [LinearModel(weights=sv.theta[:d], intercept=float(sv.theta[d]), has_intercept=True) for sv in solvers]
+    finally:
+        cached.unpersist()
 
 
 def hinge_l2(train: DataFrame, d: int, lam: float, features: str = "features", label: str = "label",
              deltas=tuple(2.0 * 10.0 ** -k for k in range(0, 10)), newton_steps: int = 200) -> LinearModel:
     """Minimise mean max(0, 1 - s (w.x + b)) + lam / 2 |w|^2 with an unpenalised intercept b.
 
-    Newton's method on a hinge smoothed over a width delta (quadratic on (0, delta)), warm
-    started as delta shrinks; the smoothed minimiser converges to the exact one as delta -> 0.
-    Each Newton step is one pass over the cached rows (gradient and Hessian together).
+    Levenberg-Marquardt-damped Newton steps on a hinge smoothed over a width delta (quadratic
+    on (0, delta)), warm started as delta shrinks; the smoothed minimiser converges to the
+    exact one as delta -> 0. Each step is one pass over the cached rows (gradient and Hessian
+    together).
     """
-    rows = train.select(
-        F.col(features).alias("x"), (F.col(label).cast("double") * 2.0 - 1.0).alias("s")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        theta = np.zeros(d + 1)
-        eye = np.eye(d + 1)
-        for delta in deltas:
-            f, g, h = _hinge_pass(rows, theta, d, delta, lam)
-            # Levenberg-Marquardt damping: grows after a rejected step, shrinks after a good one.
-            mu = 1e-3 * (np.trace(h) / (d + 1) + 1e-12)
-            for _ in range(newton_steps):
-                step = np.linalg.solve(h + mu * eye, g)
-                decrement = float(g @ step)
-                if decrement < 1e-22:
-                    break
-                cand = theta - step
-                f2, g2, h2 = _hinge_pass(rows, cand, d, delta, lam)
-                if f2 < f:
-                    theta, f, g, h = cand, f2, g2, h2
-                    mu = max(mu / 10, 1e-15)
-                else:
-                    mu *= 10
-                    if mu > 1e12:
-                        break
-        return LinearModel(weights=theta[:d], intercept=float(theta[d]), has_intercept=True)
-    finally:
-        rows.unpersist()
+    rows = train.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
+    return hinge_l2_many(rows, d, lam, [HingeTask(positive=1.0)], deltas, newton_steps)[0]

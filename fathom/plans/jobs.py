@@ -195,21 +195,23 @@ def conversion_pca_classification_job(spark: SparkSession, root: str) -> DataFra
 
 def kfold_cross_val_scores(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """5 shuffled folds (seed 33) of the good-wine rows; per fold, z-score and an L2 hinge
-    classifier (alpha 1e-4) are refitted on the other folds and scored on it: ``(fold, n, accuracy)``."""
+    classifier (alpha 1e-4) are refitted on the other folds and scored on it: ``(fold, n, accuracy)``.
+
+    The k fold models are fitted together: each pass over the rows folds every model's
+    gradient and Hessian, each with its own training rows and its own fitted scaling.
+    """
     rows = inputs.wine(spark, root)
     rows = binarize_label(rows, inputs.GOOD_WINE_THRESHOLD).select("line_id", "label", "features")
     folded = split.kfold_assign(rows, "line_id", k=k).cache()
+    scalers = [scale.fit_zscore(folded.where(F.col("fold") != f), inputs.WINE_D) for f in range(k)]
+    tasks = [linear.HingeTask(positive=1.0, group=f, shift=sc.shift, factor=sc.factor) for f, sc in enumerate(scalers)]
+    pass_rows = folded.select(F.col("features").alias("x"), F.col("label").alias("y"), F.col("fold").alias("g"))
+    fitted = linear.hinge_l2_many(pass_rows, inputs.WINE_D, models.SGD_ALPHA, tasks)
     out = []
-    for fold in range(k):
-        train = folded.where(F.col("fold") != fold)
-        test = folded.where(F.col("fold") == fold)
-        scaler = scale.fit_zscore(train, inputs.WINE_D)
-        model = linear.hinge_l2(scaler.transform(train), inputs.WINE_D, lam=models.SGD_ALPHA,
-                                deltas=(2.0, 0.2, 0.02, 0.002, 2e-4))
-        scored = scaler.transform(test).select(
-            (F.when(model.margin() > 0, 1.0).otherwise(0.0) == F.col("label")).cast("double").alias("hit")
-        )
-        r = scored.agg(F.count(F.lit(1)).alias("n"), F.avg("hit").alias("accuracy")).first()
+    for fold, (scaler, model) in enumerate(zip(scalers, fitted)):
+        test = scaler.transform(folded.where(F.col("fold") == fold))
+        hit = (F.when(model.margin() > 0, 1.0).otherwise(0.0) == F.col("label")).cast("double")
+        r = test.agg(F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy")).first()
         out.append((fold, int(r["n"]), r["accuracy"]))
     folded.unpersist()
     return _write(spark, spark.createDataFrame(out, "fold int, n bigint, accuracy double"), "kfold_scores")

@@ -141,20 +141,22 @@ def sgd_hinge_l1(spark, root):
 
 
 def multiclass_ovr(spark, root):
-    """One hinge classifier per quality class against the rest; predict the largest margin.
+    """One L2 hinge classifier per quality class against the rest; predict the largest margin.
 
-    Returns the held-out rows with their label (the raw quality), the predicted class and
-    its margin.
+    All class models are fitted together: every pass over the training rows serves each
+    class. Returns the held-out rows with their label (the raw quality), the predicted class
+    and its margin.
     """
     prep = inputs.wine_prepared(spark, root, target="quality")
     classes = sorted(r["label"] for r in prep.train.select("label").distinct().collect())
-    margins = []
-    for cls in classes:
-        one = prep.train.withColumn("label", (F.col("label") == cls).cast("double"))
-        model = linear.hinge_l2(one, prep.d, lam=SGD_ALPHA, deltas=(1.0, 0.1, 0.01, 0.001))
-        margins.append(F.struct(model.margin().alias("m"), F.lit(cls).alias("c")))
-    best = F.array_max(F.array(*margins)) if margins else F.struct(F.lit(None).cast("double").alias("m"), F.lit(None).cast("double").alias("c"))
-    scored = prep.test.withColumn("_best", best)
+    rows = prep.train.select(F.col("features").alias("x"), F.col("label").alias("y"))
+    tasks = [linear.HingeTask(positive=c) for c in classes]
+    fitted = linear.hinge_l2_many(rows, prep.d, SGD_ALPHA, tasks)
+    margins = [F.struct(m.margin().alias("m"), F.lit(c).alias("c")) for c, m in zip(classes, fitted)]
+    if not margins:
+        return prep.test.select("line_id", "label", F.lit(None).cast("double").alias("prediction"),
+                                F.lit(None).cast("double").alias("margin"))
+    scored = prep.test.withColumn("_best", F.array_max(F.array(*margins)))
     return scored.select("line_id", "label", F.col("_best.c").alias("prediction"), F.col("_best.m").alias("margin"))
 
 

@@ -165,3 +165,16 @@ def test_models_fitted_together_equal_separate_fits(conversion):
     for est, fit in zip(ests, together):
         want = _gd_numpy(x, y, est.loss, est.penalty, est.reg, est.step, iters=8)
         np.testing.assert_allclose(fit.weights, want, rtol=1e-7, atol=1e-10)
+
+
+def test_hinge_tasks_fitted_together_equal_separate_fits(spark, data_dir):
+    prep = inputs.wine_prepared(spark, str(data_dir / "sf0.01"), target="quality")
+    rows = prep.train.select(prep.train["features"].alias("x"), prep.train["label"].alias("y"))
+    deltas = (2.0, 0.2, 0.02)
+    together = linear.hinge_l2_many(rows, prep.d, 1e-4, [linear.HingeTask(positive=6.0), linear.HingeTask(positive=5.0)],
+                                    deltas=deltas)
+    from pyspark.sql import functions as F
+
+    alone = linear.hinge_l2(prep.train.withColumn("label", (F.col("label") == 5.0).cast("double")), prep.d, 1e-4,
+                            deltas=deltas)
+    np.testing.assert_allclose(together[1].weights, alone.weights, rtol=1e-9, atol=1e-12)
