@@ -41,6 +41,12 @@ def is_train(key: str, seed: int = SPLIT_SEED, train_weight: float = TRAIN_WEIGH
 
 def global_index(df: DataFrame, order: list[str], out: str = "idx", partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 0-based position of each row in ``order`` (which must be a total order)."""
+    return indexed_with_total(df, order, out, partitions)[0]
+
+
+def indexed_with_total(df: DataFrame, order: list[str], out: str = "idx",
+                       partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``global_index`` and the number of rows, which the per-partition counts already give."""
     spark = df.sparkSession
     n_parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
@@ -56,18 +62,18 @@ def global_index(df: DataFrame, order: list[str], out: str = "idx", partitions:
         running += int(row["count"])
     # One offset per partition, so this side is bounded by the partition count.
     offsets = spark.createDataFrame(rows, "_part long, _offset long")
-    return (
+    indexed = (
         tagged.withColumn("_part", part)
         .join(F.broadcast(offsets), "_part", "left")
         .withColumn(out, (local + F.col("_offset")).cast("bigint"))
         .drop("_mid", "_part", "_offset")
     )
+    return indexed, running
 
 
 def exact_split(df: DataFrame, key: str, test_fraction: float = 0.4, seed: int = SPLIT_SEED) -> DataFrame:
     """Order by (u, key); the first ceil(test_fraction * n) rows are 'test'. Adds ``pos``, ``split``."""
-    ordered = global_index(with_unit(df, key, seed), ["u", key], out="pos")
-    n = ordered.count()
+    ordered, n = indexed_with_total(with_unit(df, key, seed), ["u", key], out="pos")
     n_test = math.ceil(Fraction(str(test_fraction)) * n)
     return ordered.withColumn("split", F.when(F.col("pos") < n_test, "test").otherwise("train"))
 

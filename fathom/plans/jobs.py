@@ -35,8 +35,6 @@ def _metric_rows(spark: SparkSession, values: dict[str, float | None]) -> DataFr
     return spark.createDataFrame(rows, "metric string, value double")
 
 
-def _quarantine_count(typed: DataFrame) -> Column:
-    return F.count_if(F.col("reason").isNotNull())
 
 
 def _scored_binary(test: DataFrame, margin: Column) -> DataFrame:

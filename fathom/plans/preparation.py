@@ -11,7 +11,6 @@ from fathom.plans import inputs
 from fathom.session import read_table
 from fathom.sources.datasets import WINE_HEADER_MARKER, conversion_typed, song_rows
 from fathom.plans.sql_parts import VALID_CONVERSION, VALID_SONG, VALID_WINE, scored_sql, seeded_unit_sql
-from fathom.sources.libsvm import dense_features
 
 NEEDLES = ("a", "b")
 PCA_K = 10
@@ -136,9 +135,6 @@ def column_stats(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def dense_sparse_rows(spark: SparkSession, root: str) -> DataFrame:
-    rows = inputs.sparse(spark, root)
-    return rows.withColumn("features", dense_features(inputs.SPARSE_D))
 
 
 # ---------------------------------------------------------------- SQL restatements (DuckDB)
