@@ -73,7 +73,12 @@ def fit_zscore(train: DataFrame, d: int, features: str = "features") -> FittedSc
 
 
 def normalize_l2(df: DataFrame, values: str = "values", out: str | None = None) -> DataFrame:
-    """Divide a row's values by their Euclidean norm; a zero vector stays as it is."""
+    """Divide a row's values by their Euclidean norm; a zero vector stays as it is.
+
+    The norm is projected as its own column first, so the element-wise division reads it
+    instead of recomputing it for every element.
+    """
     norm = F.sqrt(F.aggregate(F.col(values), F.lit(0.0), lambda acc, v: acc + v * v))
-    scaled = F.when(norm > 0, F.transform(F.col(values), lambda v: v / norm)).otherwise(F.col(values))
-    return df.withColumn(out or values, scaled)
+    with_norm = df.withColumn("_norm", norm)
+    scaled = F.when(F.col("_norm") > 0, F.transform(F.col(values), lambda v: v / F.col("_norm"))).otherwise(F.col(values))
+    return with_norm.withColumn(out or values, scaled).drop("_norm")

@@ -34,14 +34,16 @@ def parse_libsvm(lines: DataFrame, num_features: int, line_col: str = "line") ->
         )
         .when(F.col("_idx") != F.array_sort(F.array_distinct("_idx")), F.lit(REASON_ORDER))
     )
-    ok = reason.isNull()
+    # The reason is projected once; the typed columns below only test it for null.
+    parsed = parsed.withColumn("_reason", reason)
+    ok = F.col("_reason").isNull()
     return parsed.select(
         *[c for c in lines.columns],
         F.when(ok, F.get(F.col("_tok"), 0).try_cast("double")).alias("label"),
         F.when(ok, F.lit(num_features)).alias("size"),
         F.when(ok, F.transform("_idx", lambda i: i - 1)).alias("indices"),
         F.when(ok, F.transform("_pairs", lambda t: F.substring_index(t, ":", -1).try_cast("double"))).alias("values"),
-        reason.alias("reason"),
+        F.col("_reason").alias("reason"),
     )
 
 
