@@ -26,7 +26,8 @@ def fit_kmeans(train: DataFrame, features: str = "features", k: int = K, max_ite
     # Materialise the vectors once; every k-means iteration rescans them.
     vec = train.select(array_to_vector(F.col(features)).alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = KMeans(featuresCol="v", k=k, maxIter=max_iter, seed=seed).fit(vec)
+        # Dense vectors: the block solver works on matrix blocks with level-3 BLAS.
+        model = KMeans(featuresCol="v", k=k, maxIter=max_iter, seed=seed, solver="block").fit(vec)
     finally:
         vec.unpersist()
     centres = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
