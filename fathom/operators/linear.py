@@ -178,8 +178,12 @@ def _hinge_fold_many(tasks: list[HingeTask], points: list[np.ndarray], deltas: l
 
 
 def hinge_l2_many(rows: DataFrame, d: int, lam: float, tasks: list[HingeTask],
-                  deltas=tuple(2.0 * 10.0 ** -k for k in range(0, 10)), newton_steps: int = 200) -> list[LinearModel]:
-    """Minimise mean max(0, 1 - s (w.x + b)) + lam / 2 |w|^2 for several tasks at once.
+                  deltas=tuple(2.0 * 10.0 ** -k for k in range(0, 10)), newton_steps: int = 200,
+                  l1: float = 0.0) -> list[LinearModel]:
+    """Minimise mean max(0, 1 - s (w.x + b)) + lam / 2 |w|^2 + l1 |w|_1 for several tasks at once.
+
+    The L1 term, when present, is smoothed like the hinge (quadratic within delta of zero) and
+    sharpened with it, so the same damped Newton steps apply.
 
     ``rows`` has ``x`` (features), ``y`` (label) and optionally ``g`` (group). Each pass folds
     the smoothed objective, gradient and Hessian of every unfinished task, so k tasks cost the
@@ -208,6 +212,13 @@ def hinge_l2_many(rows: DataFrame, d: int, lam: float, tasks: list[HingeTask],
                 g = part[2 : 2 + p] / n + lam * w
                 h = part[2 + p :].reshape(p, p) / n
                 h[:d, :d] += lam * np.eye(d)
+                if l1 > 0:
+                    delta = solvers[i].delta
+                    a = np.abs(w[:d])
+                    inner = a < delta
+                    f += l1 * float(np.where(inner, a * a / (2 * delta), a - delta / 2).sum())
+                    g[:d] += l1 * np.clip(w[:d] / delta, -1.0, 1.0)
+                    h[:d, :d] += np.diag(np.where(inner, l1 / delta, 0.0))
                 solvers[i].feed(f, g, h)
         return [LinearModel(weights=sv.theta[:d], intercept=float(sv.theta[d]), has_intercept=True) for sv in solvers]
     finally:
@@ -225,3 +236,10 @@ def hinge_l2(train: DataFrame, d: int, lam: float, features: str = "features", l
     """
     rows = train.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
     return hinge_l2_many(rows, d, lam, [HingeTask(positive=1.0)], deltas, newton_steps)[0]
+
+
+def hinge_l1(train: DataFrame, d: int, alpha: float, features: str = "features", label: str = "label",
+             deltas=tuple(2.0 * 10.0 ** -k for k in range(0, 10)), newton_steps: int = 200) -> LinearModel:
+    """Minimise mean max(0, 1 - s (w.x + b)) + alpha |w|_1 with an unpenalised intercept b."""
+    rows = train.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"))
+    return hinge_l2_many(rows, d, 0.0, [HingeTask(positive=1.0)], deltas, newton_steps, l1=alpha)[0]

@@ -133,11 +133,9 @@ def sgd_hinge_l2(spark, root):
 
 
 def sgd_hinge_l1(spark, root):
-    """Hinge loss + alpha |w|_1 with an intercept, by full-batch subgradient steps."""
+    """Hinge loss + alpha |w|_1 (alpha 1e-4) with an unpenalised intercept, solved to the optimum."""
     prep = inputs.wine_prepared(spark, root)
-    est = gradient.GradientDescent(loss="hinge", penalty="l1", reg=SGD_ALPHA, step=1.0, iterations=ITERATIONS,
-                                   intercept=True)
-    return est.fit(prep.train, prep.d).coefficients(spark)
+    return linear.hinge_l1(prep.train, prep.d, alpha=SGD_ALPHA).coefficients(spark)
 
 
 def multiclass_ovr(spark, root):

@@ -178,3 +178,21 @@ def test_hinge_tasks_fitted_together_equal_separate_fits(spark, data_dir):
     alone = linear.hinge_l2(prep.train.withColumn("label", (F.col("label") == 5.0).cast("double")), prep.d, 1e-4,
                             deltas=deltas)
     np.testing.assert_allclose(together[1].weights, alone.weights, rtol=1e-9, atol=1e-12)
+
+
+def test_l1_hinge_is_not_improved_by_small_moves(spark, data_dir):
+    prep = inputs.wine_prepared(spark, str(data_dir / "sf0.01"))
+    x, y = _xy(prep.train)
+    alpha = 1e-4
+    fit = linear.hinge_l1(prep.train, prep.d, alpha=alpha)
+    theta = np.append(fit.weights, fit.intercept)
+    xt = np.hstack([x, np.ones((len(y), 1))])
+    s = 2 * y - 1
+
+    def objective(th):
+        return np.maximum(0, 1 - s * (xt @ th)).mean() + alpha * np.abs(th[:-1]).sum()
+
+    best = objective(theta)
+    rng = np.random.default_rng(1)
+    for _ in range(200):
+        assert objective(theta + rng.normal(scale=1e-3, size=theta.shape)) >= best - 1e-7
