@@ -148,7 +148,7 @@ SELECT 'b', count(*) FILTER (WHERE contains(value, 'b')) FROM text_lines
 """
 
 GOOD_WINE_LABEL_SQL = f"""
-SELECT line_id, v[12] AS quality, CASE WHEN v[12] >= 7 THEN 1.0 ELSE 0.0 END AS label FROM ({VALID_WINE})
+SELECT line_id, v[12] AS quality, CAST(CASE WHEN v[12] >= 7 THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label FROM ({VALID_WINE})
 """
 
 CONVERSION_DOCUMENTS_SQL = f"""
