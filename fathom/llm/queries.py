@@ -6,10 +6,12 @@ Every function takes ``(spark, root)``; ``root`` holds one parquet table per nam
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm import benchmark_overlap, rule_outliers, toxicity
+from fathom.llm import benchmark_overlap, rule_outliers, sequence_packing, toxicity
 from fathom.session import read_table
 
 
@@ -49,3 +51,14 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     labels = read_table(spark, root, "labels").where(F.col("quality").isNotNull())
     forest = rule_outliers.fit(toxicity.labelled_sample(docs, labels, "doc_id", ["quality"]), "text", "quality")
     return docs.select("doc_id", rule_outliers.judge(forest)("text").alias("v")).select("doc_id", "v.*")
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names, which the workers read as well."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces of all documents with their place in training sequences of 2048 tokens."""
+    docs = read_table(spark, root, "documents")
+    return sequence_packing.pack(sequence_packing.token_pieces(docs, "doc_id", "text", tokenizer_file("byte_bpe_50k.json")))
