@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm import benchmark_overlap, rule_outliers, sequence_packing, toxicity
+from fathom.llm import benchmark_overlap, near_duplicates, rule_outliers, sequence_packing, toxicity
 from fathom.session import read_table
 
 
@@ -62,3 +62,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pieces of all documents with their place in training sequences of 2048 tokens."""
     docs = read_table(spark, root, "documents")
     return sequence_packing.pack(sequence_packing.token_pieces(docs, "doc_id", "text", tokenizer_file("byte_bpe_50k.json")))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate class of each document, with its number of links to different texts and of exact copies."""
+    return near_duplicates.classes(read_table(spark, root, "documents"), "doc_id", "text")
