@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm import benchmark_overlap, near_duplicates, rule_outliers, sequence_packing, toxicity
+from fathom.llm import benchmark_overlap, near_duplicates, quality_neighbours, rule_outliers, sequence_packing, toxicity
 from fathom.session import read_table
 
 
@@ -67,3 +67,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class of each document, with its number of links to different texts and of exact copies."""
     return near_duplicates.classes(read_table(spark, root, "documents"), "doc_id", "text")
+
+
+def quality_votes(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is good, by its labelled neighbours outside fold 2 of 4 (``held_out`` marks fold 2)."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    labels = read_table(spark, root, "labels").where((_fold("doc_id", 4) != 2) & F.col("quality").isNotNull())
+    sample = toxicity.labelled_sample(docs, labels, "doc_id", ["quality"], quality_neighbours.MAX_REFERENCES)
+    score = quality_neighbours.voter(quality_neighbours.fit(sample, "text", "quality"))("text").alias("score")
+    scored = docs.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
