@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm import benchmark_overlap, near_duplicates, quality_neighbours, rule_outliers, sequence_packing, toxicity
+from fathom.llm import benchmark_overlap, near_duplicates, personal_data, quality_neighbours, rule_outliers, sequence_packing, toxicity
 from fathom.session import read_table
 
 
@@ -77,3 +77,16 @@ def quality_votes(spark: SparkSession, root: str) -> DataFrame:
     score = quality_neighbours.voter(quality_neighbours.fit(sample, "text", "quality"))("text").alias("score")
     scored = docs.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds personal data: counts and digest of the sure spans, and all spans."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = personal_data.find(docs, "doc_id", "text", personal_data.fit(docs, "text"))
+    return found.select(
+        "doc_id",
+        *(personal_data.count_of(k, F.col("base")).alias(f"n_{k}") for k in personal_data.KINDS),
+        F.sha2(personal_data.as_text(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        personal_data.as_text(F.array_sort(F.concat("base", "added"))).alias("spans"),
+        F.size("added").cast("long").alias("n_added"),
+    )
