@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm import benchmark_overlap, near_duplicates, personal_data, quality_neighbours, rule_outliers, sequence_packing, toxicity
+from fathom.llm import (
+    benchmark_overlap,
+    boilerplate_lines,
+    license_texts,
+    near_duplicates,
+    personal_data,
+    quality_neighbours,
+    rule_outliers,
+    sequence_packing,
+    toxicity,
+    word_pieces,
+)
 from fathom.session import read_table
 
 
@@ -90,3 +101,29 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
         personal_data.as_text(F.array_sort(F.concat("base", "added"))).alias("spans"),
         F.size("added").cast("long").alias("n_added"),
     )
+
+
+def lines_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
+    """The visible text of each web page without the lines that over a tenth of its host's pages share."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    split = boilerplate_lines.split_by_frequency(pages, boilerplate_lines.host(F.col("url")), boilerplate_lines.visible_lines(F.col("html")))
+    return split.select(
+        "page.page_id",
+        F.col("site").alias("host"),
+        F.size(F.coalesce("lines", F.array())).cast("long").alias("n_lines"),
+        (F.size(F.coalesce("lines", F.array())) - F.size(F.coalesce("kept", F.array()))).cast("long").alias("n_dropped"),
+        F.array_join("kept", "\n").alias("text"),
+    )
+
+
+def word_piece_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Greedy word pieces of each document for a lower-case vocabulary of 49,000 pieces."""
+    counts = word_pieces.piece_counts(tokenizer_file("word_bpe_49k.json"))
+    return read_table(spark, root, "documents").select("doc_id", counts("text").alias("c")).select("doc_id", "c.*")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices of each document with their places."""
+    docs = read_table(spark, root, "documents")
+    found = docs.select("doc_id", license_texts.scanner()("text").alias("notices"))
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), F.array_distinct("notices.license").alias("licenses"), "notices")
