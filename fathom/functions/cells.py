@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 # Characters trimmed around a cell: space, tab, carriage return, line feed.
 WHITESPACE = " \t\r\n"
 
-# A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# A decimal number: optional sign, digits, optional fraction, optional exponent. ``\z`` is the very end, where ``$`` also
+# matches before a final line break.
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
 def trim_ws(c: Column) -> Column:

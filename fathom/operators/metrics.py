@@ -149,7 +149,7 @@ def _partition_rank_sums(batches):
             neg = grp["neg"].to_numpy(dtype=np.int64)
             pos = grp["pos"].to_numpy(dtype=np.int64)
             below = np.cumsum(neg) - neg + state[2]
-            state[0] += float(np.sum(pos * (below + 0.5 * neg)))
+            state[0] += float(np.sum(pos.astype(float) * (below + 0.5 * neg)))
             state[1] += int(pos.sum())
             state[2] += int(neg.sum())
     if acc:
@@ -176,11 +176,11 @@ def roc_auc(scored: DataFrame, partitions: int | None = None) -> DataFrame:
     earlier = Window.partitionBy("run_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shifted = parts.withColumn("neg_before", F.coalesce(F.sum("neg").over(earlier), F.lit(0)))
     totals = shifted.groupBy("run_id").agg(
-        F.sum(F.col("a") + F.col("pos") * F.col("neg_before")).alias("a"),
+        F.sum(F.col("a") + F.col("pos").cast("double") * F.col("neg_before")).alias("a"),
         F.sum("pos").cast("bigint").alias("positives"),
         F.sum("neg").cast("bigint").alias("negatives"),
     )
-    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("a") / (F.col("positives") * F.col("negatives")))
+    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("a") / F.col("positives") / F.col("negatives"))
     return totals.select("run_id", "positives", "negatives", auc.alias("auc"))
 
 
@@ -219,18 +219,23 @@ def roc_auc_binned(scored: DataFrame, bins: int = AUC_BINS) -> DataFrame:
     earlier = Window.partitionBy("run_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     area = per_bucket.withColumn("neg_before", F.coalesce(F.sum("neg").over(earlier), F.lit(0)))
     totals = area.groupBy("run_id").agg(
-        F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg"))).alias("a"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_before") + 0.5 * F.col("neg"))).alias("a"),
         F.sum("pos").alias("p"),
         F.sum("neg").alias("q"),
     )
     return totals.where((F.col("p") > 0) & (F.col("q") > 0)).select(
-        "run_id", (F.col("a") / (F.col("p") * F.col("q"))).alias("auc_approx")
+        "run_id", (F.col("a") / F.col("p") / F.col("q")).alias("auc_approx")
     )
 
 
 # ---------------------------------------------------------------- regression
 
 
+def variance_of_label(label: str = "label") -> Column:
+    """Population variance, exactly 0 for equal labels (merged partial variances can be off by a little)."""
+    return F.when(F.min(label) == F.max(label), 0.0).otherwise(F.var_pop(label))
+
+
 def regression_summary(rows: DataFrame) -> DataFrame:
     """Per run: n, mse, mean and population variance of predictions, label and residual."""
     resid = F.col("label") - F.col("prediction")
@@ -240,7 +245,7 @@ def regression_summary(rows: DataFrame) -> DataFrame:
         F.avg("prediction").alias("mean_prediction"),
         F.var_pop("prediction").alias("var_prediction"),
         F.avg("label").alias("mean_label"),
-        F.var_pop("label").alias("var_label"),
+        variance_of_label().alias("var_label"),
         F.var_pop(resid).alias("var_residual"),
     )
 
@@ -279,7 +284,8 @@ def metrics_report(scored: DataFrame) -> DataFrame:
     """Long table ``(run_id, metric, value)`` of every run's metrics."""
     conf = confusion_matrix(classified(scored))
     tasks = scored.select("run_id", "task").distinct()
-    totals = _run_totals(conf).join(tasks, "run_id")
+    # A run may have scores but no predictions: its AUC stands without the other metrics.
+    totals = tasks.join(_run_totals(conf), "run_id", "left")
     base = totals.select(
         "run_id",
         "task",
@@ -296,9 +302,8 @@ def metrics_report(scored: DataFrame) -> DataFrame:
     binary = cls.where(F.col("task") == "binary").select(
         "run_id",
         F.stack(F.lit(6), *[x for m in ("accuracy", "error_rate", "auc") for x in (F.lit(m), F.col(m))],
-                F.lit("precision_1"), F.coalesce("precision_1", F.lit(0.0)),
-                F.lit("recall_1"), F.coalesce("recall_1", F.lit(0.0)),
-                F.lit("f1_1"), F.coalesce("f1_1", F.lit(0.0))).alias("metric", "value"),
+                *[x for m in ("precision_1", "recall_1", "f1_1")
+                  for x in (F.lit(m), F.when(F.col("accuracy").isNotNull(), F.coalesce(m, F.lit(0.0))))]).alias("metric", "value"),
     )
     multi = cls.where(F.col("task") == "multiclass").select(
         "run_id",

@@ -48,28 +48,28 @@ class FittedScaler:
         return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
 
 
-def _stats(train: DataFrame, d: int, features: str, agg) -> np.ndarray:
-    row = train.agg(*[agg(F.get(F.col(features), j)).alias(f"s{j}") for j in range(d)]).first()
-    return np.array([np.nan if row[f"s{j}"] is None else float(row[f"s{j}"]) for j in range(d)])
+def _stats(train: DataFrame, d: int, features: str, *aggregates) -> list[np.ndarray]:
+    """One array of d numbers for each aggregate; missing values are NaN."""
+    row = train.agg(*[agg(F.get(F.col(features), j)) for agg in aggregates for j in range(d)]).first()
+    values = np.array([np.nan if v is None else float(v) for v in row])
+    return list(values.reshape(len(aggregates), d))
 
 
 def fit_unit_std(train: DataFrame, d: int, features: str = "features") -> FittedScaler:
     """Divide by the training sample standard deviation, no centring; a zero deviation gives 0."""
-    s = _stats(train, d, features, F.stddev_samp)
-    factor = np.where(np.isfinite(s) & (s != 0.0), 1.0 / np.where(s == 0.0, 1.0, s), 0.0)
+    s, low, high = _stats(train, d, features, F.stddev_samp, F.min, F.max)
+    # Merged partial deviations of a constant column can be tiny instead of zero.
+    varies = np.isfinite(s) & (s != 0.0) & (low < high)
+    factor = np.where(varies, 1.0 / np.where(varies, s, 1.0), 0.0)
     return FittedScaler(shift=np.zeros(d), factor=factor)
 
 
 def fit_zscore(train: DataFrame, d: int, features: str = "features") -> FittedScaler:
     """Subtract the training mean, divide by the population deviation (zero counts as 1)."""
-    row = train.agg(
-        *[F.avg(F.get(F.col(features), j)).alias(f"m{j}") for j in range(d)],
-        *[F.stddev_pop(F.get(F.col(features), j)).alias(f"s{j}") for j in range(d)],
-    ).first()
-    mean = np.array([float(row[f"m{j}"] or 0.0) for j in range(d)])
-    s = np.array([float(row[f"s{j}"] or 0.0) for j in range(d)])
-    s = np.where(s == 0.0, 1.0, s)
-    return FittedScaler(shift=mean, factor=1.0 / s)
+    mean, s, low, high = _stats(train, d, features, F.avg, F.stddev_pop, F.min, F.max)
+    varies = (s > 0.0) & (low < high)
+    shift = np.where(varies, mean, np.nan_to_num(low))
+    return FittedScaler(shift=shift, factor=1.0 / np.where(varies, s, 1.0))
 
 
 def normalize_l2(df: DataFrame, values: str = "values", out: str | None = None) -> DataFrame:

@@ -12,10 +12,11 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathom.functions.keys import seeded_unit
+from fathom.session import checkpoint_root
 
 SPLIT_SEED = 11
 TRAIN_WEIGHT = 0.6
@@ -35,10 +36,6 @@ def random_split(df: DataFrame, key: str, seed: int = SPLIT_SEED, train_weight:
     return out.withColumn("split", F.when(F.col("u") < train_weight, "train").otherwise("test"))
 
 
-def is_train(key: str, seed: int = SPLIT_SEED, train_weight: float = TRAIN_WEIGHT) -> Column:
-    return seeded_unit(F.col(key), seed) < train_weight
-
-
 def global_index(df: DataFrame, order: list[str], out: str = "idx", partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 0-based position of each row in ``order`` (which must be a total order)."""
     return indexed_with_total(df, order, out, partitions)[0]
@@ -52,6 +49,7 @@ def indexed_with_total(df: DataFrame, order: list[str], out: str = "idx",
     ranged = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     # Materialise once in the shared checkpoint folder so both passes see the same numbering.
+    checkpoint_root(spark)
     tagged = tagged.checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), _ROW_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))

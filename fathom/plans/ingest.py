@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fathom.operators.prepare import drop_header_lines
 from fathom.plans.inputs import SPARSE_D
 from fathom.plans.sql_parts import VALID_CONVERSION, VALID_SONG, VALID_WINE
 from fathom.session import read_table, scratch_dir
-from fathom.sources.datasets import WINE_FEATURES, conversion_typed, song_typed, wine_typed
+from fathom.sources.datasets import WINE_FEATURES, WINE_HEADER_MARKER, conversion_typed, song_typed, wine_typed
 from fathom.sources.delimited import land
 from fathom.sources.libsvm import parse_libsvm
 
@@ -22,13 +23,9 @@ def _land_and_read(spark: SparkSession, typed: DataFrame, name: str, columns: li
     return spark.read.parquet(f"{out}/accepted=true").select(*columns)
 
 
-def quarantined(spark: SparkSession, landed_dir: str, key_cols: list[str]) -> DataFrame:
-    """Rejected lines of a landed folder: key columns and reason."""
-    return spark.read.parquet(f"{landed_dir}/accepted=false").select(*key_cols, "reason")
-
-
 def wine_lines_ingest(spark: SparkSession, root: str) -> DataFrame:
-    typed = wine_typed(read_table(spark, root, "wine_lines"))
+    lines = drop_header_lines(read_table(spark, root, "wine_lines"), WINE_HEADER_MARKER)
+    typed = wine_typed(lines)
     cols = ["line_id", "file_name", "line_no", *WINE_FEATURES, "quality"]
     return _land_and_read(spark, typed, "wine_lines", cols)
 

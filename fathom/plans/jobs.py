@@ -88,7 +88,7 @@ def wine_regression_job(spark: SparkSession, root: str) -> DataFrame:
     row = prep.test.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(resid * resid).alias("mse"),
-        F.var_pop("label").alias("var_label"),
+        metrics.variance_of_label().alias("var_label"),
     ).first()
     r2 = None if not row["var_label"] else 1 - row["mse"] / row["var_label"]
     values = {
@@ -122,7 +122,7 @@ def _regression_metrics(test: DataFrame, pred: Column) -> dict[str, float | None
         F.avg(pred).alias("mean_prediction"),
         F.var_pop(pred).alias("var_prediction"),
         F.var_pop(resid).alias("var_residual"),
-        F.var_pop("label").alias("var_label"),
+        metrics.variance_of_label().alias("var_label"),
     ).first()
     ev = None if not row["var_label"] else 1 - row["var_residual"] / row["var_label"]
     return {

@@ -231,7 +231,7 @@ def model_save_load(spark, root):
     fitted.write().save(path)
 
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(path)
+    reloaded = PipelineModel.read().session(fresh).load(path)
     rows = inputs.split_rows(inputs.wine(fresh, root).select("line_id", "features"))
     test = rows.where(F.col("split") == "test")
     return reloaded.transform(test).select("line_id", F.col("prediction").cast("double"))

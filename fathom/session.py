@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Stream state on disk, so that it may outgrow an executor's heap.
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "fathom") -> SparkSession:
@@ -26,6 +28,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config(STATE_STORE_KEY, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
 
@@ -35,6 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     conf = spark.sparkContext.getConf()
     root = spark.conf.get(CHECKPOINT_KEY, None) or conf.get(CHECKPOINT_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="fathom-checkpoints-")
         spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -2,9 +2,8 @@
 
 Every line is checked with column expressions only (split, trim, regex, cast), so parsing
 is a narrow, whole-stage-generated projection that Spark fuses with the scan. Each line gets
-a ``reason``: null when it parses, otherwise why it was rejected. ``valid_rows`` and
-``quarantine`` are the two sides of the same projection; ``land`` writes both sides with a
-single pass over the input.
+a ``reason``: null when it parses, otherwise why it was rejected. ``land`` writes
+valid and rejected lines with a single pass over the input.
 """
 
 from __future__ import annotations
@@ -50,14 +49,6 @@ def parse_cells(lines: DataFrame, layout: LineLayout, line_col: str = "line") ->
     return parsed.withColumn("values", values).withColumnRenamed("_cells", "cells")
 
 
-def valid_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("reason").isNull())
-
-
-def quarantine(parsed: DataFrame, key_cols: list[str]) -> DataFrame:
-    return parsed.where(F.col("reason").isNotNull()).select(*key_cols, "reason")
-
-
 def land(typed: DataFrame, out_dir: str) -> None:
     """Write valid rows and the quarantine in one pass, partitioned by an ``accepted`` flag.
 

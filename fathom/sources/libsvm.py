@@ -22,7 +22,7 @@ REASON_ORDER = "indices_not_ascending"
 def parse_libsvm(lines: DataFrame, num_features: int, line_col: str = "line") -> DataFrame:
     """Every line with ``label``, ``size``, ``indices``, ``values`` and a ``reason``."""
     tokens = F.split(trim_ws(F.col(line_col)), " +", -1)
-    parsed = lines.withColumn("_tok", tokens).withColumn("_pairs", F.slice(F.col("_tok"), 2, num_features + 1_000_000))
+    parsed = lines.withColumn("_tok", tokens).withColumn("_pairs", F.slice(F.col("_tok"), 2, F.size("_tok")))
     idx = F.transform("_pairs", lambda t: F.substring_index(t, ":", 1).try_cast("int"))
     parsed = parsed.withColumn("_idx", idx)
     reason: Column = (

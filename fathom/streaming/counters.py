@@ -10,19 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from fathom.functions.text import space_words, utf8_text
 
-PAGEVIEW_SCHEMA = StructType(
-    [
-        StructField("url", StringType()),
-        StructField("status", IntegerType()),
-        StructField("zip_code", IntegerType()),
-        StructField("user_id", LongType()),
-    ]
-)
-
 
 def words(df: DataFrame, ts: str, text: Column) -> DataFrame:
     """``(ts, word)`` for every space-separated word; null or empty text gives nothing."""
@@ -44,9 +34,13 @@ def broker_topic_words(records: DataFrame, topic: str) -> DataFrame:
     return words(one, "timestamp", utf8_text(F.col("value")))
 
 
-def unique_records(records: DataFrame) -> DataFrame:
-    """Drop redeliveries: one row per (topic, partition, offset)."""
-    return records.dropDuplicates(["topic", "partition", "offset"])
+def unique_records(records: DataFrame, watermarked: bool = False) -> DataFrame:
+    """Drop redeliveries: one row per (topic, partition, offset).
+
+    With a watermark on a stream, identities are forgotten once the watermark has passed them.
+    """
+    keys = ["topic", "partition", "offset"]
+    return records.dropDuplicatesWithinWatermark(keys) if watermarked else records.dropDuplicates(keys)
 
 
 def landed_records(records: DataFrame) -> DataFrame:
@@ -84,7 +78,7 @@ def parse_pageviews(lines: DataFrame) -> DataFrame:
     """Every line with typed fields and ``ok``: exactly four tab-separated fields, a non-empty
     url and decimal-digit status, zip code and user id."""
     parts = F.split(F.col("line"), "\t", -1)
-    digits = r"^[0-9]+$"
+    digits = r"^[0-9]+\z"
     ok = (
         (F.size(parts) == 4)
         & (F.get(parts, 0) != "")

@@ -58,7 +58,8 @@ def run_broker_wordcount(spark: SparkSession, source_dir: str, state_dir: str, s
                          topic: str = "wordfeed", length: str = "1 second", slide: str | None = None,
                          lateness: str | None = None) -> None:
     """Words of one topic per window of record time, redeliveries counted once."""
-    records = counters.unique_records(_stream(spark, source_dir, schema, "timestamp", lateness))
+    records = _stream(spark, source_dir, schema, "timestamp", lateness).where(F.col("topic") == topic)
+    records = counters.unique_records(records, lateness is not None)
     rows = counters.broker_topic_words(records, topic)
     run_updates(counters.window_counts(rows, "word", length, slide), state_dir)
 
@@ -153,7 +154,8 @@ def window_starts(pane_start: str, length_seconds: int, slide_seconds: int):
 def run_tag_counts(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType,
                    slide: str = "2 seconds", lateness: str | None = None) -> None:
     """Tag counts per slide-sized pane; sliding windows of any length are rolled up on read."""
-    posts = _stream(spark, source_dir, schema, "ts", lateness).dropDuplicates(["post_id"])
+    posts = _stream(spark, source_dir, schema, "ts", lateness)
+    posts = posts.dropDuplicatesWithinWatermark(["post_id"]) if lateness else posts.dropDuplicates(["post_id"])
     panes = counters.window_counts(counters.tags(posts), "tag", slide)
     run_updates(panes.drop("window_end"), state_dir)
 
@@ -195,7 +197,7 @@ def run_distinct_tags(spark: SparkSession, source_dir: str, state_dir: str, sche
 
 
 def distinct_tags_result(spark: SparkSession, state_dir: str, length_seconds: int = 60,
-                         slide_seconds: int = 2, lg_k: int = 12) -> DataFrame:
+                         slide_seconds: int = 2, lg_k: int = 14) -> DataFrame:
     """HyperLogLog sketch per pane, merged over the panes of each sliding window."""
     sketches = _tag_panes(spark, state_dir).groupBy("window_start").agg(F.hll_sketch_agg("tag", lg_k).alias("sk"))
     spread = sketches.select(F.explode(window_starts("window_start", length_seconds, slide_seconds)).alias("start"), "sk")
