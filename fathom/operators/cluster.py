@@ -35,10 +35,6 @@ def fit_kmeans(train: DataFrame, features: str = "features", k: int = K, max_ite
     return centres[order]
 
 
-
-
-
-
 def kmeans_cost(df: DataFrame, centres: np.ndarray, features: str = "features") -> DataFrame:
     """``(n, cost)``: rows and their summed squared distance to the nearest centre.
 
@@ -46,13 +42,12 @@ def kmeans_cost(df: DataFrame, centres: np.ndarray, features: str = "features")
     product per Arrow batch and keeps the per-row minimum; only (n, cost) partials combine.
     """
     c = np.asarray(centres, dtype=float)
-    d = c.shape[1]
     c_sq = (c * c).sum(axis=1)
 
-    def fold_batch(pdf) -> np.ndarray:
-        x = np.stack(pdf["x"].to_numpy()).reshape(len(pdf), d)
+    def fold_batch(columns) -> np.ndarray:
+        x = columns["x"]
         dist = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ c.T) + c_sq[None, :]
-        return np.array([len(pdf), float(np.maximum(dist.min(axis=1), 0.0).sum())])
+        return np.array([len(x), float(np.maximum(dist.min(axis=1), 0.0).sum())])
 
     total = fold_rows(df.select(F.col(features).alias("x")), fold_batch, 2)
     spark = df.sparkSession

@@ -117,8 +117,8 @@ def fit_together(estimators: list["GradientDescent"], train: DataFrame, d: int,
         for t in range(1, estimators[0].iterations + 1):
             folds = [_gradient_fold(e.loss, w, d, False) for e, w in zip(estimators, weights)]
 
-            def fold_all(pdf, folds=folds):
-                return np.concatenate([f(pdf) for f in folds])
+            def fold_all(columns, folds=folds):
+                return np.concatenate([f(columns) for f in folds])
 
             total = fold_rows(cached, fold_all, len(estimators) * (d + 1))
             for i, e in enumerate(estimators):
@@ -134,17 +134,16 @@ def fit_together(estimators: list["GradientDescent"], train: DataFrame, d: int,
 def _gradient_fold(loss: str, w: np.ndarray, d: int, intercept: bool):
     """Per Arrow batch: the summed loss gradient at ``w`` and the row count."""
 
-    def fold_batch(pdf) -> np.ndarray:
-        x = np.stack(pdf["x"].to_numpy()).reshape(len(pdf), d)
+    def fold_batch(columns) -> np.ndarray:
+        x, y = columns["x"], columns["y"]
         if intercept:
-            x = np.hstack([x, np.ones((len(pdf), 1))])
-        y = pdf["y"].to_numpy(dtype=float)
+            x = np.hstack([x, np.ones((len(x), 1))])
         m = x @ w
         if loss == "hinge":
             s = 2.0 * y - 1.0
             coef = np.where(s * m < 1.0, -s, 0.0)
         else:
             coef = 1.0 / (1.0 + np.exp(-m)) - y
-        return np.append(coef @ x, len(pdf))
+        return np.append(coef @ x, len(x))
 
     return fold_batch

@@ -151,13 +151,11 @@ def _hinge_fold_many(tasks: list[HingeTask], points: list[np.ndarray], deltas: l
     p = d + 1
     size = 2 + p + p * p
 
-    def fold_batch(pdf) -> np.ndarray:
-        raw = np.stack(pdf["x"].to_numpy()).reshape(len(pdf), d)
-        y = pdf["y"].to_numpy(dtype=float)
-        grp = pdf["g"].to_numpy() if "g" in pdf else None
+    def fold_batch(columns) -> np.ndarray:
+        raw, y, grp = columns["x"], columns["y"], columns.get("g")
         out = np.zeros(size * len(tasks))
         for i, (task, theta, delta) in enumerate(zip(tasks, points, deltas)):
-            keep = np.ones(len(pdf), dtype=bool) if task.group is None else grp != task.group
+            keep = np.ones(len(raw), dtype=bool) if task.group is None else grp != task.group
             x = raw[keep]
             if task.shift is not None:
                 x = (x - task.shift) * task.factor

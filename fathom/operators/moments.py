@@ -2,139 +2,112 @@
 
 One pass over the data gives everything that least squares, PCA and squared-loss gradient
 descent need, so those fits never rescan the table per iteration. Each task folds its Arrow
-batches into one partial with NumPy; the partials are then combined in two levels (a
-round-robin shuffle to ``fan_in`` combiners, then at most ``fan_in`` rows to the driver), so
-neither one task nor the driver receives one partial per input partition.
+batches into one partial with NumPy, and partials are added up element by element.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_FAN_IN = 32
+SMALL_PARTIAL = 512
+#: Rows whose mean serves as origin of the sums; any point near the data keeps all digits.
+ORIGIN_ROWS = 1000
 
 
 @dataclass
 class Moments:
+    """Sums of rows relative to ``origin`` (features, then the label)."""
+
     n: float
-    sum_x: np.ndarray
-    sum_y: float
-    sum_yy: float
-    xtx: np.ndarray
-    xty: np.ndarray
+    origin: np.ndarray
+    sums: np.ndarray
+    products: np.ndarray
+
+    @property
+    def _mean(self) -> np.ndarray:
+        return self.origin + self.sums / max(self.n, 1.0)
 
     @property
     def mean_x(self) -> np.ndarray:
-        return self.sum_x / self.n
+        return self._mean[:-1]
 
     @property
     def mean_y(self) -> float:
-        return self.sum_y / self.n
+        return float(self._mean[-1])
+
+    def _centred(self) -> np.ndarray:
+        return self.products - np.outer(self.sums, self.sums) / max(self.n, 1.0)
 
     def centred_xtx(self) -> np.ndarray:
-        return self.xtx - self.n * np.outer(self.mean_x, self.mean_x)
+        return self._centred()[:-1, :-1]
 
     def centred_xty(self) -> np.ndarray:
-        return self.xty - self.n * self.mean_x * self.mean_y
+        return self._centred()[:-1, -1]
+
+    @property
+    def xtx(self) -> np.ndarray:
+        return self.centred_xtx() + self.n * np.outer(self.mean_x, self.mean_x)
+
+    @property
+    def xty(self) -> np.ndarray:
+        return self.centred_xty() + self.n * self.mean_x * self.mean_y
 
     def covariance(self) -> np.ndarray:
         """Sample covariance (divisor n - 1)."""
         return self.centred_xtx() / (self.n - 1)
 
 
-def _layout(d: int) -> tuple[int, ...]:
-    # n, sum_y, sum_yy, sum_x[d], xty[d], xtx[d*d]
-    return (3, 3 + d, 3 + 2 * d, 3 + 2 * d + d * d)
-
-
-def _partial_fn(d: int, has_y: bool):
-    size = _layout(d)[-1]
-
-    def fold(batches):
-        acc = np.zeros(size)
-        seen = False
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            seen = True
-            x = np.stack(pdf["x"].to_numpy()).astype(float).reshape(len(pdf), d)
-            y = pdf["y"].to_numpy(dtype=float) if has_y else np.zeros(len(pdf))
-            acc[0] += len(pdf)
-            acc[1] += y.sum()
-            acc[2] += y @ y
-            acc[3 : 3 + d] += x.sum(axis=0)
-            acc[3 + d : 3 + 2 * d] += x.T @ y
-            acc[3 + 2 * d :] += (x.T @ x).ravel()
-        if seen:
-            yield pd.DataFrame({"m": [acc]})
-
-    return fold
-
-
-def _sum_fn():
-    def fold(batches):
-        acc = None
-        for pdf in batches:
-            for arr in pdf["m"]:
-                acc = np.asarray(arr, dtype=float) if acc is None else acc + arr
-        if acc is not None:
-            yield pd.DataFrame({"m": [acc]})
-
-    return fold
-
-
-def sum_arrays(partials: DataFrame, fan_in: int = DEFAULT_FAN_IN) -> np.ndarray | None:
-    """Element-wise sum of an ``m: array<double>`` column; at most ``fan_in`` rows reach the driver."""
-    if partials.rdd.getNumPartitions() > fan_in:
-        partials = partials.repartition(fan_in).mapInPandas(_sum_fn(), "m array<double>")
-    combined = partials.collect()
-    if not combined:
-        return None
-    return np.sum([np.asarray(r["m"], dtype=float) for r in combined], axis=0)
+def as_arrays(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """Columns of an Arrow batch; an array column becomes a matrix without a copy for each row."""
+    out = {}
+    for name, column in zip(batch.schema.names, batch.columns):
+        is_list = pa.types.is_list(column.type)
+        values = (column.flatten() if is_list else column).to_numpy(zero_copy_only=False)
+        out[name] = values.reshape(len(column), -1) if is_list else values
+    return out
 
 
-def fold_rows(df: DataFrame, fold_batch, size: int, fan_in: int = DEFAULT_FAN_IN) -> np.ndarray:
-    """Sum of ``fold_batch(pandas_batch) -> ndarray[size]`` over every Arrow batch of ``df``.
+def fold_rows(df: DataFrame, fold_batch: Callable[[dict[str, np.ndarray]], np.ndarray], size: int) -> np.ndarray:
+    """Sum of ``fold_batch(columns) -> ndarray[size]`` over every Arrow batch of ``df``.
 
-    Each task folds its own batches; partials are combined through ``fan_in`` tasks.
+    Tasks return a matrix-sized partial as one row for each element, which Spark adds up before
+    the driver sees them. Partials of at most SMALL_PARTIAL numbers go to the driver as they are,
+    which spares the passes of an iterative fit a shuffle each.
     """
 
     def fold(batches):
-        acc = np.zeros(size)
-        seen = False
-        for pdf in batches:
-            if len(pdf):
-                acc += fold_batch(pdf)
+        total, seen = np.zeros(size), False
+        for batch in batches:
+            if batch.num_rows:
+                total += fold_batch(as_arrays(batch))
                 seen = True
         if seen:
-            yield pd.DataFrame({"m": [acc]})
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], ["at", "part"])
 
-    total = sum_arrays(df.mapInPandas(fold, "m array<double>"), fan_in)
-    return np.zeros(size) if total is None else total
+    parts = df.mapInArrow(fold, "at long, part double")
+    if size > SMALL_PARTIAL:
+        parts = parts.groupBy("at").agg(F.sum("part").alias("part"))
+    found = parts.toArrow()
+    return np.bincount(found["at"].to_numpy(), found["part"].to_numpy(), size)
 
 
-def feature_moments(
-    df: DataFrame, d: int, features: str = "features", label: str | None = None, fan_in: int = DEFAULT_FAN_IN
-) -> Moments:
+def feature_moments(df: DataFrame, d: int, features: str = "features", label: str | None = None) -> Moments:
     """Moments of ``features`` (array<double> of length d) and optionally of ``label``."""
-    cols = [F.col(features).alias("x")]
-    if label is not None:
-        cols.append(F.col(label).cast("double").alias("y"))
-    partials = df.select(*cols).mapInPandas(_partial_fn(d, label is not None), "m array<double>")
-    total = sum_arrays(partials, fan_in)
-    if total is None:
-        total = np.zeros(_layout(d)[-1])
-    a, b, c, _ = _layout(d)
-    return Moments(
-        n=float(total[0]),
-        sum_y=float(total[1]),
-        sum_yy=float(total[2]),
-        sum_x=total[a:b],
-        xty=total[b:c],
-        xtx=total[c:].reshape(d, d),
-    )
+    y = F.lit(0.0) if label is None else F.col(label).cast("double")
+    rows = df.select(F.concat(F.col(features), F.array(y)).alias("row"))
+    p = d + 1
+    some = rows.limit(ORIGIN_ROWS).agg(*[F.avg(F.get("row", j)) for j in range(p)]).first()
+    origin = np.array([0.0 if v is None or not np.isfinite(v) else v for v in some])
+
+    def fold_batch(columns: dict[str, np.ndarray]) -> np.ndarray:
+        x = columns["row"] - origin
+        return np.concatenate([[len(x)], x.sum(axis=0), (x.T @ x).ravel()])
+
+    total = fold_rows(rows, fold_batch, 1 + p + p * p)
+    return Moments(float(total[0]), origin, total[1 : 1 + p], total[1 + p :].reshape(p, p))
