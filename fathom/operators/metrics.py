@@ -19,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fathom.session import checkpoint_root
+
 CLASSIFICATION_TASKS = ("binary", "multiclass")
 REGRESSION_TASK = "regression"
 AUC_BINS = 1000
@@ -228,6 +230,39 @@ def roc_auc_binned(scored: DataFrame, bins: int = AUC_BINS) -> DataFrame:
     )
 
 
+def decision_thresholds(scored: DataFrame) -> DataFrame:
+    """Per binary run, the score from which predicting 1 gives the best F1 (on a tie the highest such score).
+
+    Scores are range-partitioned, so a run of any size is spread over tasks; the counts of the
+    partitions above are added to those inside each partition.
+    """
+    spark = scored.sparkSession
+    checkpoint_root(spark)
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = score_counts(scored).repartitionByRange(n_parts, "run_id", "score")
+    # Stored once, so that both uses see the same partition numbers.
+    ranged = ranged.withColumn("part", F.spark_partition_id()).checkpoint()
+    totals = ranged.groupBy("run_id", "part").agg(F.sum("pos").alias("p"), F.sum(F.col("pos") + F.col("neg")).alias("n"))
+    higher = Window.partitionBy("run_id").orderBy(F.desc("part")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(
+        "run_id", "part",
+        F.coalesce(F.sum("p").over(higher), F.lit(0)).alias("p_above"),
+        F.coalesce(F.sum("n").over(higher), F.lit(0)).alias("n_above"),
+        F.sum("p").over(Window.partitionBy("run_id")).alias("positives"),
+    )
+    down = Window.partitionBy("run_id", "part").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    at = ranged.join(totals.where("positives > 0"), ["run_id", "part"]).select(
+        "run_id", "score", "positives",
+        (F.col("p_above") + F.sum("pos").over(down)).alias("tp"),
+        (F.col("n_above") + F.sum(F.col("pos") + F.col("neg")).over(down)).alias("predicted"),
+    )
+    f1 = 2.0 * F.col("tp") / (F.col("predicted") + F.col("positives"))
+    row = F.struct(f1.alias("f1"), F.col("score").alias("threshold"), (F.col("tp") / F.col("predicted")).alias("precision"),
+                   (F.col("tp") / F.col("positives")).alias("recall"))
+    best = at.groupBy("run_id").agg(F.max(row).alias("b"))
+    return best.select("run_id", "b.threshold", "b.precision", "b.recall", "b.f1")
+
+
 # ---------------------------------------------------------------- regression
 
 

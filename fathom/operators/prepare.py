@@ -31,3 +31,11 @@ def filter_predictions(scored: DataFrame, correct: bool = False) -> DataFrame:
     """Rows whose prediction equals (``correct``) or differs from the label."""
     same = F.col("prediction") == F.col("label")
     return scored.where(same if correct else ~same)
+
+
+def assemble_features(df: DataFrame, label: str, features: list[str], keep: list[str] = ()) -> DataFrame:
+    """``label`` and an array of ``features`` from typed columns; rows with a null or non-finite number are dropped."""
+    numbers = [F.col(c).cast("double") for c in (label, *features)]
+    values = F.array(*numbers)
+    finite = F.forall(values, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
+    return df.where(finite).select(*keep, numbers[0].alias("label"), F.array(*numbers[1:]).alias("features"))

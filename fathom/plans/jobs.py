@@ -6,12 +6,14 @@ root. Held-out metrics are computed by one aggregate over the scored test rows.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.operators import cluster, gradient, linear, metrics, scale, split
 from fathom.operators.pca import fit_pca
-from fathom.operators.prepare import binarize_label
+from fathom.operators.prepare import assemble_features, binarize_label
 from fathom.operators.scale import fit_unit_std
 from fathom.plans import inputs, models
 from fathom.session import read_table, scratch_dir
@@ -78,25 +80,22 @@ def wine_classification_job(spark: SparkSession, root: str) -> DataFrame:
     return _write(spark, _metric_rows(spark, values), "wine_classification")
 
 
+def _error_and_r2(test: DataFrame, pred: Column) -> dict[str, float | None]:
+    resid = F.col("label") - pred
+    row = test.agg(F.count(F.lit(1)).alias("n"), F.avg(resid * resid).alias("mse"), metrics.variance_of_label().alias("var_label")).first()
+    return {
+        "n_test": row["n"],
+        "rmse": None if row["mse"] is None else row["mse"] ** 0.5,
+        "r2": None if not row["var_label"] else 1 - row["mse"] / row["var_label"],
+    }
+
+
 def wine_regression_job(spark: SparkSession, root: str) -> DataFrame:
     """Ridge (alpha 0.5 on the sum of squares) of quality; held-out RMSE and R2."""
     typed = wine_typed(read_table(spark, root, "wine_lines"))
     prep = inputs.wine_prepared(spark, root, target="quality")
     model = linear.least_squares(prep.train, prep.d, l2=RIDGE_ALPHA)
-    pred = model.margin()
-    resid = F.col("label") - pred
-    row = prep.test.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(resid * resid).alias("mse"),
-        metrics.variance_of_label().alias("var_label"),
-    ).first()
-    r2 = None if not row["var_label"] else 1 - row["mse"] / row["var_label"]
-    values = {
-        "n_train": model.info["n"],
-        "n_test": row["n"],
-        "rmse": None if row["mse"] is None else row["mse"] ** 0.5,
-        "r2": r2,
-    }
+    values = {"n_train": model.info["n"], **_error_and_r2(prep.test, model.margin())}
     _write(spark, typed.where(F.col("reason").isNotNull()).select("line_id", "reason"), "wine_quarantine")
     return _write(spark, _metric_rows(spark, values), "wine_regression")
 
@@ -271,9 +270,59 @@ def kmeans_clustering_job(spark: SparkSession, root: str) -> DataFrame:
     return _write(spark, prof.unionByName(centre_rows).unionByName(scalars), "kmeans_clustering")
 
 
+# ---------------------------------------------------------------- typed tables
+
+PRICE_FEATURES = ["l_quantity", "l_discount", "l_tax", "p_size", "p_retailprice"]
+
+
+def line_price_regression_job(spark: SparkSession, root: str) -> DataFrame:
+    """Least squares of an order line's price on columns of the line and its part.
+
+    Reports the weights in each column's own units, and the held-out RMSE and R2.
+    """
+    part = read_table(spark, root, "part").withColumnRenamed("p_partkey", "l_partkey")
+    lines = read_table(spark, root, "lineitem").join(part, "l_partkey")
+    rows = assemble_features(lines, "l_extendedprice", PRICE_FEATURES, ["l_orderkey"])
+    rows = split.random_split(rows, "l_orderkey").cache()
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    d = len(PRICE_FEATURES)
+    scaler = scale.fit_zscore(train, d)
+    model = linear.least_squares(scaler.transform(train), d)
+    weights = model.weights * scaler.factor
+    intercept = model.intercept - float(weights @ scaler.shift)
+    predicted = F.lit(intercept)
+    for j, w in enumerate(weights):
+        predicted = predicted + F.get("features", j) * F.lit(float(w))
+    values = {"n_train": model.info["n"], "intercept": intercept, **dict(zip(PRICE_FEATURES, weights)), **_error_and_r2(test, predicted)}
+    rows.unpersist()
+    return _write(spark, _metric_rows(spark, values), "line_price_regression")
+
+
 # ---------------------------------------------------------------- text classification
 
 
+def document_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """How well a logistic model on hashed words ranks held-out documents by their quality label.
+
+    The fitted pipeline is saved with its text preparation below the scratch folder.
+    """
+    labels = read_table(spark, root, "labels").where("quality IN (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
+    docs = read_table(spark, root, "documents").where("text IS NOT NULL").select("doc_id", "text")
+    pipeline, _, _ = _text_pipeline(num_features=50, reg=0.01, max_iter=500)
+    hashed = PipelineModel(stages=pipeline.getStages()[:2]).transform(docs).select("doc_id", "tf")
+    # Only the hashed counts are joined and cached, not the texts.
+    rows = split.random_split(hashed.join(labels, "doc_id"), "doc_id").cache()
+    fitted = pipeline.getStages()[2].fit(rows.where("split = 'train'"))
+    PipelineModel(stages=[*pipeline.getStages()[:2], fitted]).write().save(scratch_dir(spark, "document_quality_model"))
+    margin = vector_to_array("rawPrediction")[1]
+    scored = _scored_binary(fitted.transform(rows.where("split = 'test'")).withColumnRenamed("doc_id", "line_id").drop("prediction"), margin).cache()
+    counts = scored.agg(F.count("*").alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")).first()
+    values = {"n_train": rows.where("split = 'train'").count(), "n_test": counts["n"], "auc": _auc(scored), "accuracy": counts["accuracy"]}
+    scored.unpersist()
+    rows.unpersist()
+    return _write(spark, _metric_rows(spark, values), "document_quality")
+
+
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     """Conversion rows as documents: id, text (raw feature cells joined by spaces), label."""
     typed = conversion_typed(read_table(spark, root, "conversion_lines"))
