@@ -9,8 +9,7 @@ with a third of all pages is no hotter than others. At most ``mean lines of a pa
 of a site can be frequent.
 
 Lines are compared without white space at their ends; empty lines are never dropped. A page without
-a site, or without text, stays as it is. Repeated rows count as pages. All columns are kept, whatever
-their names.
+a site, or without text, stays as it is. Repeated rows count as pages. Columns may have any names.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fathom.session import scratch_dir
+
 MAX_RATIO = 0.1
 MIN_PAGES = 20
 
@@ -29,9 +30,9 @@ _BREAKS = (
 
 
 def visible_lines(html: Column) -> Column:
-    """Lines of text that a browser shows, in order, without tags and empty lines."""
+    """Lines of text that a browser shows, in order, without empty lines; tags inside a line count as spaces."""
     shown = F.regexp_replace(html, _HIDDEN, " ")
-    lines = F.transform(F.split(shown, _BREAKS), lambda x: F.btrim(F.regexp_replace(x, r"<[^>]*>|\s+", " ")))
+    lines = F.transform(F.split(shown, _BREAKS), lambda x: F.btrim(F.regexp_replace(x, r"(?:<[^>]*>|\s)+", " ")))
     return F.filter(lines, lambda x: x != "")
 
 
@@ -54,10 +55,20 @@ def frequent_lines(pages: DataFrame, site: str, lines: str, max_ratio: float = M
     return counts.join(totals, "site").where(F.col("holding") > max_ratio * F.col("pages")).groupBy("site").agg(F.collect_set("key").alias("keys"))
 
 
-def split_by_frequency(pages: DataFrame, site: Column, lines: Column, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """Each page as ``page`` (all its columns), with its ``lines`` and those ``kept``."""
-    rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in pages.columns)).alias("page"), site.alias("site"), lines.alias("lines"))
-    frequent = frequent_lines(rows, "site", "lines", max_ratio, min_pages)
+def split_by_frequency(
+    pages: DataFrame, site: Column, lines: Column, carried: list[str], max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+) -> DataFrame:
+    """The ``carried`` columns of each page as ``page``, with its ``site``, its ``lines`` and those ``kept``.
+
+    Lines are made once and stored. So are the frequent ones, whose size Spark then knows when it
+    chooses between sending them to all tasks and sorting the pages by site.
+    """
+    spark, root = pages.sparkSession, scratch_dir(pages.sparkSession, "boilerplate-lines")
+    rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in carried)).alias("page"), site.alias("site"), lines.alias("lines"))
+    rows.write.parquet(f"{root}/pages")
+    rows = spark.read.parquet(f"{root}/pages")
+    frequent_lines(rows, "site", "lines", max_ratio, min_pages).write.parquet(f"{root}/frequent")
+    frequent = spark.read.parquet(f"{root}/frequent")
     kept = F.when(F.col("keys").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda x: (F.btrim(x, F.lit(" \t\r")) == "") | ~F.array_contains("keys", _line_key(x)))
     )

@@ -106,7 +106,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def lines_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """The visible text of each web page without the lines that over a tenth of its host's pages share."""
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
-    split = boilerplate_lines.split_by_frequency(pages, boilerplate_lines.host(F.col("url")), boilerplate_lines.visible_lines(F.col("html")))
+    host, lines = boilerplate_lines.host(F.col("url")), boilerplate_lines.visible_lines(F.col("html"))
+    split = boilerplate_lines.split_by_frequency(pages, host, lines, ["page_id"])
     return split.select(
         "page.page_id",
         F.col("site").alias("host"),
