@@ -32,11 +32,11 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that over a tenth of a source's documents share; ``n_chars`` follows the text."""
-    split = boilerplate_lines.split_by_frequency(docs, F.col("source"), F.split("text", "\n"))
-    changed = F.size("kept") < F.size("lines")
-    split = split.select("page.*", F.when(changed, F.array_join("kept", "\n")).alias("_shorter"))
-    text = F.coalesce("_shorter", "text")
-    return split.withColumns({"text": text, "n_chars": F.when(F.col("_shorter").isNull(), F.col("n_chars")).otherwise(F.length("_shorter").cast("long"))}).drop("_shorter")
+    others = [c for c in docs.columns if c != "text"]
+    split = boilerplate_lines.split_by_frequency(docs, F.col("source"), F.split("text", "\n", -1), others)
+    text = F.array_join("kept", "\n")
+    n_chars = F.when(F.size("kept") < F.size("lines"), F.length(text).cast("long")).otherwise(F.col("page.n_chars"))
+    return split.select("page.*", text.alias("text"), n_chars.alias("_n_chars")).withColumn("n_chars", F.col("_n_chars")).select(docs.columns)
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
