@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,16 @@ from fathom.operators.linear_model import LinearModel
 from fathom.operators.moments import feature_moments, fold_rows
 
 
+class NotConverged(UserWarning):
+    """A fit stopped at its limit of steps; ``info["converged"]`` of the model is False as well."""
+
+
+def _converged(done: bool, what: str) -> bool:
+    if not done:
+        warnings.warn(f"{what} stopped at its limit of steps before it converged", NotConverged, stacklevel=3)
+    return bool(done)
+
+
 def least_squares(train: DataFrame, d: int, l2: float = 0.0, mean_loss: bool = False,
                   features: str = "features", label: str = "label") -> LinearModel:
     """Minimise sum r^2 + l2 |w|^2 (or, with ``mean_loss``, mean r^2 / 2 + l2 / 2 |w|^2)."""
@@ -46,6 +57,7 @@ def lasso(train: DataFrame, d: int, alpha: float, features: str = "features", la
     q = mom.centred_xtx() / mom.n
     r = mom.centred_xty() / mom.n
     w = np.zeros(d)
+    done = False
     for _ in range(max_sweeps):
         biggest = 0.0
         for j in range(d):
@@ -55,10 +67,12 @@ def lasso(train: DataFrame, d: int, alpha: float, features: str = "features", la
             new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / q[j, j]
             biggest = max(biggest, abs(new - w[j]))
             w[j] = new
-        if biggest < tol:
+        done = biggest <= tol * max(1.0, np.abs(w).max())
+        if done:
             break
     b = mom.mean_y - mom.mean_x @ w
-    return LinearModel(weights=w, intercept=float(b), has_intercept=True, info={"n": mom.n})
+    info = {"n": mom.n, "converged": _converged(done, "lasso")}
+    return LinearModel(weights=w, intercept=float(b), has_intercept=True, info=info)
 
 
 def logistic(train: DataFrame, d: int, reg: float, l1: bool, intercept: bool,
@@ -73,7 +87,10 @@ def logistic(train: DataFrame, d: int, reg: float, l1: bool, intercept: bool,
     model = est.fit(vec)
     return LinearModel(
         weights=np.array(model.coefficients.toArray()), intercept=float(model.intercept), has_intercept=intercept,
-        info={"iterations": model.summary.totalIterations},
+        info={
+            "iterations": model.summary.totalIterations,
+            "converged": _converged(model.summary.totalIterations < max_iter, "logistic regression"),
+        },
     )
 
 
@@ -106,6 +123,7 @@ class _Damped:
         self.fgh = None
         self.cand = None
         self.mu = 0.0
+        self.converged = True
 
     @property
     def done(self) -> bool:
@@ -126,7 +144,9 @@ class _Damped:
     def _propose(self) -> None:
         f, g, h = self.fgh
         step = np.linalg.solve(h + self.mu * self.eye, g)
-        if float(g @ step) < 1e-22 or self.taken >= self.steps:
+        small = float(g @ step) < 1e-22
+        if small or self.taken >= self.steps:
+            self.converged = small
             self._next_level()
             return
         self.cand = self.theta - step
@@ -142,6 +162,7 @@ class _Damped:
         else:
             self.mu *= 10
             if self.mu > 1e12:
+                self.converged = True  # no step lowers the loss any more
                 self._next_level()
                 return
         self._propose()
@@ -218,7 +239,11 @@ def hinge_l2_many(rows: DataFrame, d: int, lam: float, tasks: list[HingeTask],
                     g[:d] += l1 * np.clip(w[:d] / delta, -1.0, 1.0)
                     h[:d, :d] += np.diag(np.where(inner, l1 / delta, 0.0))
                 solvers[i].feed(f, g, h)
-        return [LinearModel(weights=sv.theta[:d], intercept=float(sv.theta[d]), has_intercept=True) for sv in solvers]
+        return [
+            LinearModel(weights=sv.theta[:d], intercept=float(sv.theta[d]), has_intercept=True,
+                        info={"converged": _converged(sv.converged, "hinge-loss fit")})
+            for sv in solvers
+        ]
     finally:
         cached.unpersist()
 

@@ -5,7 +5,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from fathom.operators import metrics, scale
+from fathom.operators import linear, metrics, scale
 from fathom.streaming import counters, runner
 
 
@@ -44,3 +44,10 @@ def test_only_a_missing_output_is_empty(spark, tmp_path):
     (damaged / "part-0.parquet").write_text("not a parquet file")  # deliberately damaged for the test
     with pytest.raises((PySparkException, Py4JJavaError)):
         runner.latest_rows(spark, str(tmp_path / "old"), ["word"], ["n"], schema).count()
+
+
+def test_a_fit_that_stops_early_says_so(spark):
+    rows = spark.range(50).select((F.rand(3) * 9).alias("a"), F.rand(4).alias("b")).select(F.array("a", F.col("a") + 5 * F.col("b")).alias("features"), F.col("b").alias("label"))
+    with pytest.warns(linear.NotConverged):
+        assert linear.lasso(rows, 2, 1e-4, max_sweeps=2).info["converged"] is False
+    assert linear.lasso(rows, 2, 1e-4).info["converged"] is True
