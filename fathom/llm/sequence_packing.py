@@ -25,7 +25,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathom.llm.text_udf import text_udf
 from fathom.llm.tokens import encoder
+from fathom.llm.words import chunks
 from fathom.session import scratch_dir
 
 SEQUENCE_TOKENS = 2048
@@ -46,14 +48,10 @@ def token_pieces(docs: DataFrame, key: str, text: str, tokenizer: str, size: int
     """
     fields = "start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
-    @F.pandas_udf(f"array<struct<{fields.replace(' ', ':')}>>".replace(",:", ","))
+    @text_udf(f"array<struct<{fields.replace(' ', ':')}>>".replace(",:", ","))
     def pieces(texts: pd.Series) -> pd.Series:
-        out = []
-        for at in range(0, len(texts), 500):
-            for ids in encoder(tokenizer).encode([t or "" for t in texts.iloc[at : at + 500]]):
-                ids += end_id.to_bytes(4, "little")
-                out.append(list(_cut(ids, size, with_ids)))
-        return pd.Series(out, dtype=object)
+        own, end = encoder(tokenizer), end_id.to_bytes(4, "little")
+        return pd.Series([list(_cut(ids + end, size, with_ids)) for run in chunks(texts.tolist()) for ids in own.encode(run)], dtype=object)
 
     found = docs.select(F.col(key).alias("key"), pieces(text).alias("pieces"))
     return found.select("key", F.posexplode("pieces").alias("piece", "p")).select(F.col("key").alias(key), "piece", "p.*")
@@ -161,7 +159,7 @@ def evolve(lengths: list[int], best: list[Bin], visitors: list[Bin], size: int,
 
 
 def _evolve_column(size: int):
-    @F.pandas_udf("array<array<int>>")
+    @text_udf("array<array<int>>")
     def step(island: pd.Series, lengths: pd.Series, best: pd.Series, visitors: pd.Series) -> pd.Series:
         as_bins = lambda x: [] if x is None else [tuple(map(int, b)) for b in x]
         return pd.Series([

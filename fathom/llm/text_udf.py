@@ -1,0 +1,15 @@
+"""Pandas functions over text columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+#: Rows of an Arrow batch. Texts are long, and both Spark and its Python workers hold whole batches.
+BATCH_TEXTS = 1000
+
+
+def text_udf(returns: str):
+    """Like ``pandas_udf``, for functions of texts; from here on the session makes batches of BATCH_TEXTS rows."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_TEXTS))
+    return F.pandas_udf(returns)

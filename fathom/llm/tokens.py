@@ -1,58 +1,136 @@
-"""Token ids of many texts, with the ids of each space-separated chunk kept for reuse.
+"""Token ids of many texts, with the ids of each word kept for reuse.
 
-A byte-level BPE tokenizer splits a text before it merges bytes, and never across a single space
-between two other characters. So the ids of a text are those of its chunks one after another, and
-each worker asks the tokenizer only for chunks that it hasn't seen yet.
+A byte-level BPE tokenizer splits a text before it merges bytes, and always beside a single space or
+line feed between two other characters. So the ids of a text are those of its words one after
+another, each taken with the character before it. A batch's words are hashed and sorted, its
+distinct words are looked up once, and only words that the worker hasn't seen yet are encoded. Texts
+with runs of white space or rare white-space characters are encoded whole.
+
+New words of Latin text go to the faster of two libraries that give the same ids for one
+vocabulary; for other scripts, where their character tables may differ, the tokenizer file's own
+library decides.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
+from tokenizers import Tokenizer
 
-#: Chunks whose ids a worker keeps; when there are more, it starts anew. Some 200 bytes each.
-MAX_KEPT = 1_000_000
-#: Longer chunks are rarely seen twice and aren't kept.
-MAX_KEPT_CHARS = 40
+from fathom.llm.words import Words, split_words
 
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_WHITE_BESIDE_SPACE = re.compile(r" \s|\s ")
+#: Words whose ids a worker keeps; when there are more, it starts anew. Some 200 bytes each.
+MAX_KEPT = 300_000
+#: Longer words are rarely seen twice and aren't kept.
+MAX_KEPT_BYTES = 40
+#: How the tokenizer splits a text before it merges bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_SEPARATORS = np.isin(np.arange(256), [10, 32])
+#: UTF-8 bytes of the white-space characters that take three.
+_WIDE_SPACES = [int.from_bytes(c.encode(), "big") for c in map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))]
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024F]")
 
-class ChunkEncoder:
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
 
+def byte_of_character() -> dict[str, int]:
+    """Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class WordEncoder:
+    def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as f:
+            content = json.load(f)
+        vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+        if merged != sorted(merged):
+            raise ValueError(f"{path} doesn't number its pieces in the order of the merges")
+        special, byte = {t["content"] for t in content.get("added_tokens", [])}, byte_of_character()
+        ranks = {bytes(byte[c] for c in piece): i for piece, i in vocabulary.items() if piece not in special}
+        self.fast = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.token_bytes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        self.token_bytes[list(ranks.values())] = [len(piece) for piece in ranks]
+        self.known: dict[int, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+    def _encode(self, text: str) -> bytes:
+        if _BEYOND_LATIN.search(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.fast.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [_SINGLE_SPACE.split(t) if _WHITE_BESIDE_SPACE.search(t) or t[:1] == " " or t[-1:] == " " else t.split(" ") for t in texts]
-        firsts = self._encode([chunks[0] for chunks in split])
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text (UTF-8), as little-endian unsigned 32-bit numbers."""
+        words = split_words(texts, _SEPARATORS)
+        ids, ends = self._joined(words)
+        sizes = np.bincount(words.doc, ends - np.r_[0, ends[:-1]], len(texts)).astype(np.int64)
+        cuts = 4 * np.r_[0, np.cumsum(sizes)]
+        whole = _has_odd_white_space(words.data, texts)
+        return [self._encode(t.decode("utf-8", "replace")) if odd else ids[a:b] for t, odd, a, b in zip(texts, whole, cuts[:-1], cuts[1:])]
+
+    def _joined(self, words: Words) -> tuple[bytes, np.ndarray]:
+        """The ids of all words one after another, and the number of ids up to the end of each."""
+        if not len(words.doc):
+            return b"", np.zeros(0, np.int64)
         if len(self.known) > MAX_KEPT:
             self.known.clear()
-        known = self.known
-        new = list({c for chunks in split for c in chunks[1:] if c not in known})
-        coded = dict(zip(new, self._encode([" " + c for c in new])))
-        known.update(coded)
-        out = [b"".join([first, *map(known.__getitem__, chunks[1:])]) for first, chunks in zip(firsts, split)]
-        for c in new:
-            if len(c) > MAX_KEPT_CHARS:
-                del known[c]
-        return out
+        before = np.where(np.r_[True, words.doc[1:] != words.doc[:-1]], 0, words.data[words.start - 1]).astype(np.uint64)
+        keys, first, place = np.unique(words.hashes() + before * np.uint64(0x9E3779B97F4A7C15), return_index=True, return_inverse=True)
+        found = [self.known.get(k) for k in keys.tolist()]
+        new = np.array([i for i, ids in enumerate(found) if ids is None], dtype=np.int64)
+        start, end = (words.start - (before > 0))[first[new]], words.end[first[new]]
+        for i, key, size, ids in zip(new.tolist(), keys[new].tolist(), (end - start).tolist(), self._encode_parts(words.data, start, end, before[first[new]] > 0)):
+            found[i] = ids
+            if size <= MAX_KEPT_BYTES:
+                self.known[key] = ids
+        sizes = np.array([len(x) for x in found]) // 4
+        own, starts = sizes[place], (np.cumsum(sizes) - sizes)[place]
+        ends = np.cumsum(own)
+        every = np.frombuffer(b"".join(found), dtype="<u4")
+        return every[np.repeat(starts - ends + own, own) + np.arange(ends[-1])].tobytes(), ends
+
+    def _encode_parts(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, separate: np.ndarray) -> list[bytes]:
+        """Ids of byte ranges; ``separate`` ones begin with a separator, so Latin ones are encoded as one text."""
+        beyond_latin = np.r_[0, np.cumsum(data >= 0xC9)]
+        together = separate & (beyond_latin[end] == beyond_latin[start])
+        raw = data.tobytes()
+        parts = [raw[a:b] for a, b in zip(start.tolist(), end.tolist())]
+        joined = b"".join(p for p, t in zip(parts, together.tolist()) if t).decode("utf-8", "surrogatepass")
+        ids = np.array(self.fast.encode_ordinary(joined), dtype="<u4")
+        # A range ends where the tokens' bytes add up to its end.
+        cuts = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum((end - start)[together])) + 1
+        ids, at = ids.tobytes(), iter(zip([0, *(4 * cuts).tolist()], (4 * cuts).tolist()))
+        return [ids[slice(*next(at))] if t else self._encode(p.decode("utf-8", "replace")) for p, t in zip(parts, together.tolist())]
+
+
+def _has_odd_white_space(data: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """Texts where a separator is first, last or beside another one, or that have other white space."""
+    after, second = np.r_[data[1:], np.uint8(10)], np.r_[data[2:], np.uint8(10), np.uint8(10)]
+    odd = (_SEPARATORS[data] & _SEPARATORS[after]) | ((data < 32) & (data != 10))
+    lead = np.flatnonzero(np.isin(data, [0xC2, 0xE1, 0xE2, 0xE3]))
+    character = (data[lead].astype(int) << 16) | (after[lead].astype(int) << 8) | second[lead]
+    two_bytes = data[lead] == 0xC2
+    odd[lead] = np.where(two_bytes, np.isin(after[lead], [0x85, 0xA0]), np.isin(character, _WIDE_SPACES))
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    starts = ends - [len(t) + 1 for t in texts]
+    odd[ends[:-1] - 1] = False  # the line feed between two texts; what stands beside it is looked at below
+    total = np.r_[0, np.cumsum(odd)]
+    edges = _SEPARATORS[data[starts]] | _SEPARATORS[data[np.maximum(ends - 2, starts)]]
+    return edges | (total[ends - 1] > total[starts])
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> ChunkEncoder:
-    """This worker's encoder for the tokenizer file at ``path``."""
-    return ChunkEncoder(path)
+def encoder(path: str) -> WordEncoder:
+    """This worker's encoder for the byte-level BPE tokenizer file at ``path``."""
+    return WordEncoder(path)

@@ -20,11 +20,13 @@ from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from fathom.llm.text_udf import text_udf
+from fathom.llm.tokens import byte_of_character
 
 #: Added to a byte at the end of a word.
 LAST = 256
-MAX_KEPT = 1_000_000
+MAX_KEPT = 300_000
 _WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:(?!\s)[\W_])+")
 
 
@@ -99,19 +101,12 @@ class PieceCounter:
         return pieces, unknown
 
 
-def _byte_of_character() -> dict[str, int]:
-    """Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 @lru_cache(maxsize=1)
 def read_counter(path: str, word_end: str = "</w>") -> PieceCounter:
     """This worker's counter for the vocabulary of a byte-level tokenizer file with word-end pieces."""
     with open(path, encoding="utf-8") as f:
         content = json.load(f)
-    special, byte = {t["content"] for t in content.get("added_tokens", [])}, _byte_of_character()
+    special, byte = {t["content"] for t in content.get("added_tokens", [])}, byte_of_character()
     pieces = []
     for piece in content["model"]["vocab"]:
         if piece not in special:
@@ -123,7 +118,7 @@ def read_counter(path: str, word_end: str = "</w>") -> PieceCounter:
 def piece_counts(path: str) -> Callable[[Column], Column]:
     """A column function: ``n_pieces`` and ``n_unknown`` of each text; every executor reads the file at ``path``."""
 
-    @F.pandas_udf("n_pieces long, n_unknown long")
+    @text_udf("n_pieces long, n_unknown long")
     def counts(texts: pd.Series) -> pd.DataFrame:
         counter = read_counter(path)
         return pd.DataFrame([counter.count_text(t or "") for t in texts], columns=["n_pieces", "n_unknown"])

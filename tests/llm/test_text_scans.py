@@ -152,9 +152,9 @@ def test_piece_counts_equal_greedy_longest_matches(make_prose, rng):
         assert counter.count(word) == greedy(word), word
 
 
-def test_chunked_ids_equal_the_tokenizer():
-    encoder = tokens.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+def test_ids_by_word_equal_the_tokenizer():
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     spaced = ["  a", "a  b ", "a \n b", "x\n\ny ", "foo　 bar  \t baz", "it's   ok 'll", "a<|endoftext|>b", "a  b", "\r\n \r\n", "“q” – x… 👩‍👧 hi"]
-    for text in [t for t in ODD if t] + spaced:
-        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, text
+    texts = [t or "" for t in ODD] + spaced + ["two\nlines of, words.\nEnd", "two\nlines", "a\t\n\tb", "x\x1c y", "é\x85è"]
+    for text, ids in zip(texts, encoder.encode([t.encode() for t in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
