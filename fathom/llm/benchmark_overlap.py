@@ -23,9 +23,11 @@ from functools import cached_property
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.llm.text_udf import text_udf
+
 WINDOW_WORDS = 13
 #: Text of all items together; the automaton takes some hundred bytes of a worker's memory for each.
 MAX_ITEM_BYTES = 4_000_000
@@ -107,9 +109,9 @@ def _covered(runs: list[tuple[int, int, int]]) -> int:
 
 def scanner(index: ItemIndex) -> Callable[[Column], Column]:
     """A column function that gives each text's RESULT; passages are code point ranges of the text as it is."""
-    shared = _session().sparkContext.broadcast(index)
+    shared = SparkSession.active().sparkContext.broadcast(index)
 
-    @F.pandas_udf(RESULT)
+    @text_udf(RESULT)
     def scan(texts: pd.Series) -> pd.DataFrame:
         own, rows = shared.value, []
         for text in texts:
@@ -123,12 +125,6 @@ def scanner(index: ItemIndex) -> Callable[[Column], Column]:
     return scan
 
 
-def _session():
-    from pyspark.sql import SparkSession
-
-    return SparkSession.getActiveSession()
-
-
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:
     """At least a twentieth of the words are hit."""
     return (n_hit > 0) & (20 * n_hit >= n_words)

@@ -17,8 +17,8 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from fathom.llm.text_udf import text_udf
 from fathom.llm.words import NON_ALPHANUMERIC, Words, chunks, run_hashes, split_words
 
 THRESHOLD = 0.75
@@ -135,7 +135,7 @@ def scanner(templates: dict[str, list[str]] = TEMPLATES, threshold: float = THRE
     """A column function: the notices of each text, with code point ranges and the template's Dice coefficient."""
     index = index_templates(templates)
 
-    @F.pandas_udf(RESULT)
+    @text_udf(RESULT)
     def notices(texts: pd.Series) -> pd.Series:
         return pd.Series([n for run in chunks(texts.tolist()) for n in find_notices(run, index, threshold)], dtype=object)
 

@@ -27,6 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathom.llm.text_udf import text_udf
 from fathom.llm.words import NON_ALPHANUMERIC, chunks, run_hashes, split_words
 from fathom.session import scratch_dir
 
@@ -37,7 +38,7 @@ BANDS, ROWS = 24, 4
 TOLERANCE = 1e-4
 #: Signatures of a bucket, and texts of a cluster, that one task compares with as many others.
 BUCKET_BLOCK, CLUSTER_BLOCK = 2048, 1024
-_PAIRS_AT_ONCE = 1 << 18
+_PAIRS_AT_ONCE = 1 << 16
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -77,7 +78,7 @@ def _signatures(doc: np.ndarray, shingle: np.ndarray, n: int) -> np.ndarray:
 
 
 def _signature_column() -> Callable:
-    @F.pandas_udf("text_id long, signature binary")
+    @text_udf("text_id long, signature binary")
     def signature(texts: pd.Series) -> pd.DataFrame:
         ids, rows = [], []
         for run in chunks(texts.tolist()):
@@ -90,7 +91,7 @@ def _signature_column() -> Callable:
 
 
 def _bands_column() -> Callable:
-    @F.pandas_udf("array<long>")
+    @text_udf("array<long>")
     def bands(signatures: pd.Series) -> pd.Series:
         s = np.frombuffer(b"".join(signatures), dtype=np.uint32).reshape(-1, BANDS, ROWS).astype(np.uint64)
         key = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (len(s), 1))
@@ -233,7 +234,7 @@ def components(edges: DataFrame, root: str) -> DataFrame:
 
 
 def _shingle_sets_column() -> Callable:
-    @F.pandas_udf("text_id long, shingles binary")
+    @text_udf("text_id long, shingles binary")
     def sets(texts: pd.Series) -> pd.DataFrame:
         ids, rows = [], []
         for run in chunks(texts.tolist()):

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -163,8 +163,6 @@ def fit(docs: DataFrame, text: str, trees: int = 12, depth: int = 4) -> SpanMode
 
 def _calibrated(scored: DataFrame) -> float | None:
     """The lowest margin above which at least MIN_PRECISION of the proposals are labelled 1."""
-    from pyspark.ml.functions import vector_to_array
-
     margins = scored.select((vector_to_array("rawPrediction")[1] / 2).alias("margin"), "label")
     best, good, total = None, 0.0, 0
     for r in margins.groupBy("margin").agg(F.sum("label").alias("good"), F.count("*").alias("n")).orderBy(F.desc("margin")).collect():

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fathom.llm.text_udf import text_udf
 from fathom.llm.words import SPACES, chunks, mix, run_hashes, split_words
 
 BITS = 13
@@ -121,7 +122,7 @@ def _leading_directions(terms: np.ndarray) -> np.ndarray:
 def voter(model: Neighbours) -> Callable[[Column], Column]:
     """A column function: the similarity-weighted mean label, from 0 to 1, of a text's neighbours."""
 
-    @F.pandas_udf("double")
+    @text_udf("double")
     def votes(texts: pd.Series) -> pd.Series:
         parts = [model.scores(term_vectors(run)) for run in chunks(texts.tolist(), most=BLOCK_TEXTS)]
         return pd.Series(np.concatenate([np.zeros(0), *parts]))

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fathom.llm.text_udf import text_udf
 from fathom.llm.words import SPACES, chunks, run_hashes, split_words
 
 MIN_WORDS = 50
@@ -148,7 +149,7 @@ def grow_forest(x: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = 1
 
 
 def statistics_column() -> Callable[[Column], Column]:
-    @F.pandas_udf(", ".join(f"{c} long" for c in [*COUNTS, "n_punctuation"]))
+    @text_udf(", ".join(f"{c} long" for c in [*COUNTS, "n_punctuation"]))
     def statistics(texts: pd.Series) -> pd.DataFrame:
         parts = [rule_statistics(run) for run in chunks(texts.tolist())]
         return pd.concat(parts, ignore_index=True)
@@ -187,7 +188,7 @@ def base_rules(s: pd.DataFrame) -> pd.Series:
 def judge(forest: IsolationForest) -> Callable[[Column], Column]:
     """A column function: a text's statistics, ``base_failed``, ``outlier_score`` and ``kept``."""
 
-    @F.pandas_udf(", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, outlier_score double, kept boolean")
+    @text_udf(", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, outlier_score double, kept boolean")
     def verdict(texts: pd.Series) -> pd.DataFrame:
         parts = []
         for run in chunks(texts.tolist()):
