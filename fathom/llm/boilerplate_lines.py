@@ -1,15 +1,20 @@
 """Removal of lines that many pages of one site share: menus, footers, notices.
 
 A line's frequency is judged relative to its site: the number of the site's pages that hold it,
-divided by the number of all pages of the site. Lines above a ratio are dropped everywhere on that
-site. Sites with few pages are left alone, since a line of two pages says nothing there.
+divided by the number of all different pages of the site. Lines above a ratio are dropped everywhere
+on that site. Sites with few pages are left alone, since a line of two pages says nothing there.
+
+Of the pages that hold a line, copies and near copies count once. Their common lines are the page's
+own text and not boilerplate, however many copies there are. Pages that hold little besides the
+same menu are near copies as well, so they alone don't make its lines frequent. A page with nothing
+but frequent lines stays whole: whether it repeats another page is for a comparison of whole texts.
 
 Counting needs one row for each distinct line of a page, combined before the shuffle, so a site
 with a third of all pages is no hotter than others. At most ``mean lines of a page / ratio`` lines
-of a site can be frequent.
+of a site can be frequent. Only the pages that hold one of these are compared with each other.
 
 Lines are compared without white space at their ends; empty lines are never dropped. A page without
-a site, or without text, stays as it is. Repeated rows count as pages. Columns may have any names.
+a site, or without text, stays as it is and isn't counted. Columns may have any names.
 """
 
 from __future__ import annotations
@@ -17,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fathom.llm import near_duplicates
 from fathom.session import scratch_dir
 
 MAX_RATIO = 0.1
@@ -46,13 +52,26 @@ def _line_key(line: Column) -> Column:
 
 
 def frequent_lines(pages: DataFrame, site: str, lines: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
-    """``site`` and ``keys``, the hashes of its frequent lines."""
+    """``site`` and ``frequent``: the hash of each frequent line (``key``), and the number of pages that it has to exceed (``limit``)."""
     pages = pages.where(F.col(site).isNotNull() & F.col(lines).isNotNull()).select(F.col(site).alias("site"), F.col(lines).alias("lines"))
     full = F.filter("lines", lambda x: F.btrim(x, F.lit(" \t\r")) != "")
     held = pages.select("site", F.explode(F.array_distinct(F.transform(full, _line_key))).alias("key"))
     counts = held.groupBy("site", "key").agg(F.count("*").alias("holding")).where("holding > 1")
     totals = pages.groupBy("site").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    return counts.join(totals, "site").where(F.col("holding") > max_ratio * F.col("pages")).groupBy("site").agg(F.collect_set("key").alias("keys"))
+    limited = counts.join(totals, "site").withColumn("limit", max_ratio * F.col("pages")).where("holding > limit")
+    return limited.groupBy("site").agg(F.collect_list(F.struct("key", "limit")).alias("frequent"))
+
+
+def _in_different_texts(pages: DataFrame, frequent: DataFrame, root: str) -> DataFrame:
+    """``site`` and ``keys``, the hashes of those ``frequent`` lines that stay so when near copies count once."""
+    spark = pages.sparkSession
+    own = pages.join(frequent, "site").withColumn("own", F.transform("lines", _line_key))
+    held = F.filter("frequent", lambda x: F.array_contains("own", x["key"]))
+    own.select("row", "site", held.alias("held"), F.array_join("lines", "\n").alias("text")).where(F.size("held") > 0).write.parquet(f"{root}/holders")
+    holders = spark.read.parquet(f"{root}/holders")
+    classes = near_duplicates.classes(holders, "row", "text").select("row", "class_id")
+    lines = holders.select("row", "site", F.explode("held").alias("line")).join(classes, "row").select("site", "line.*", "class_id").distinct()
+    return lines.groupBy("site", "key", "limit").count().where("count > limit").groupBy("site").agg(F.collect_set("key").alias("keys"))
 
 
 def split_by_frequency(
@@ -64,12 +83,20 @@ def split_by_frequency(
     chooses between sending them to all tasks and sorting the pages by site.
     """
     spark, root = pages.sparkSession, scratch_dir(pages.sparkSession, "boilerplate-lines")
-    rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in carried)).alias("page"), site.alias("site"), lines.alias("lines"))
-    rows.write.parquet(f"{root}/pages")
-    rows = spark.read.parquet(f"{root}/pages")
-    frequent_lines(rows, "site", "lines", max_ratio, min_pages).write.parquet(f"{root}/frequent")
-    frequent = spark.read.parquet(f"{root}/frequent")
-    kept = F.when(F.col("keys").isNull(), F.col("lines")).otherwise(
-        F.filter("lines", lambda x: (F.btrim(x, F.lit(" \t\r")) == "") | ~F.array_contains("keys", _line_key(x)))
-    )
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    page = F.struct(*(F.col(f"`{c}`") for c in carried)).alias("page")
+    rows = pages.select(page, site.alias("site"), lines.alias("lines"), F.monotonically_increasing_id().alias("row"))
+    rows = stored(rows.withColumn("same", F.xxhash64("site", "lines")), "pages")
+    copied = stored(rows.groupBy("same").agg(F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "copied")
+    different = rows.drop("page").join(copied, "same", "left").where("first IS NULL OR first = row")
+    often = stored(frequent_lines(different, "site", "lines", max_ratio, min_pages), "often")
+    frequent = stored(_in_different_texts(different, often, root), "frequent")
+    blank = lambda x: F.btrim(x, F.lit(" \t\r")) == ""
+    own = lambda x: ~F.array_contains("keys", _line_key(x))
+    some_left = F.col("keys").isNotNull() & F.exists("lines", lambda x: ~blank(x) & own(x))
+    kept = F.when(some_left, F.filter("lines", lambda x: blank(x) | own(x))).otherwise(F.col("lines"))
     return rows.join(frequent, "site", "left").select("page", "site", "lines", kept.alias("kept"))
