@@ -50,8 +50,7 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    scan = benchmark_overlap.scanner(benchmark_overlap.index_items(read_table(spark, sf_dir, "benchmark"), "item_id", "text"))
-    found = docs.withColumn("_found", scan("text"))
+    found = benchmark_overlap.find(docs, "text", read_table(spark, sf_dir, "benchmark"), "item_id", "text", "_found")
     return found.where(~benchmark_overlap.is_contaminated(F.col("_found.n_hit"), F.col("_found.n_words"))).drop("_found")
 
 

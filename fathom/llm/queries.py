@@ -42,9 +42,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold passages of the benchmark, and whether these make up a twentieth of their words."""
-    items = benchmark_overlap.index_items(read_table(spark, root, "benchmark"), "item_id", "text")
-    docs = read_table(spark, root, "documents")
-    found = docs.select("doc_id", benchmark_overlap.scanner(items)("text").alias("found")).select("doc_id", "found.*")
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    found = benchmark_overlap.find(docs, "text", read_table(spark, root, "benchmark"), "item_id", "text", "found").select("doc_id", "found.*")
     return found.select(
         "doc_id",
         "n_words",

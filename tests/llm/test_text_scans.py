@@ -121,6 +121,20 @@ def test_empty_and_oversized_benchmarks(spark, documents, monkeypatch):
         benchmark_overlap.index_items(spark.createDataFrame([(1, "long")], "item_id int, text string"), "item_id", "text")
 
 
+def test_a_large_benchmark_is_scanned_in_parts(spark, documents, make_prose, monkeypatch):
+    questions = [make_prose(30) for _ in range(12)]
+    shared = " ".join(questions[0].split()[5:25])
+    items = spark.createDataFrame([*enumerate(questions), (12, shared), (13, None)], "item_id int, text string")
+    texts = [*ODD[:6], questions[0], questions[0], f"{make_prose(9)} {questions[3]}, {questions[7]}", make_prose(50)]
+    results = []
+    for limit in (4_000_000, 500):
+        monkeypatch.setattr(benchmark_overlap, "MAX_ITEM_BYTES", limit)
+        found = benchmark_overlap.find(documents(enumerate(texts)), "text", items, "item_id", "text", "r")
+        results.append({r["doc_id"]: r["r"].asDict(recursive=True) for r in found.select("doc_id", "r").collect()})
+    assert results[0] == results[1] and len(results[1]) == len(texts)
+    assert results[1][6]["n_hit"] == 30 and results[1][6]["items"] == ["0", "12"]
+
+
 def test_licence_notices_are_found_with_their_places(documents, make_prose):
     mit = " ".join(license_texts.TEMPLATES["MIT"][2].split())
     texts = [*ODD[:-3], f"{make_prose(30)}. Released under the MIT License. {make_prose(20)}", f"{make_prose(9)}\nLICENSED### under$$$ the&&& Apache*** License,### Version%%% 2.0.",
