@@ -2,7 +2,8 @@
 
 A line's frequency is judged relative to its site: the number of the site's pages that hold it,
 divided by the number of all different pages of the site. Lines above a ratio are dropped everywhere
-on that site. Sites with few pages are left alone, since a line of two pages says nothing there.
+on that site. For long lines the ratio is far lower: that a passage of over 50 words stands in two
+different texts by chance is next to impossible. Sites with few pages are left alone, since a line of two pages says nothing there.
 
 Of the pages that hold a line, copies and near copies count once. Their common lines are the page's
 own text and not boilerplate, however many copies there are. Pages that hold little besides the
@@ -11,7 +12,7 @@ but frequent lines stays whole: whether it repeats another page is for a compari
 
 Counting needs one row for each distinct line of a page, combined before the shuffle, so a site
 with a third of all pages is no hotter than others. At most ``mean lines of a page / ratio`` lines
-of a site can be frequent. Only the pages that hold one of these are compared with each other.
+of a site can be frequent, for short and long lines each. Only the pages that hold one of these are compared with each other.
 
 Lines are compared without white space at their ends; empty lines are never dropped. A page without
 a site, or without text, stays as it is and isn't counted. Columns may have any names.
@@ -26,6 +27,9 @@ from fathom.llm import near_duplicates
 from fathom.session import scratch_dir
 
 MAX_RATIO = 0.1
+#: The ratio for lines of more than LONG_WORDS words is this part of the one for others.
+LONG_PART = 0.01
+LONG_WORDS = 50
 MIN_PAGES = 20
 
 _HIDDEN = r"(?is)<!--.*?-->|<(script|style|head|template)\b.*?</\1\s*>"
@@ -51,14 +55,20 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r")))
 
 
+def _is_long(line: Column) -> Column:
+    return F.when(F.length(line) > 2 * LONG_WORDS, F.size(F.split(F.btrim(line), r"\s+")) > LONG_WORDS).otherwise(False)
+
+
 def frequent_lines(pages: DataFrame, site: str, lines: str, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """``site`` and ``frequent``: the hash of each frequent line (``key``), and the number of pages that it has to exceed (``limit``)."""
     pages = pages.where(F.col(site).isNotNull() & F.col(lines).isNotNull()).select(F.col(site).alias("site"), F.col(lines).alias("lines"))
     full = F.filter("lines", lambda x: F.btrim(x, F.lit(" \t\r")) != "")
-    held = pages.select("site", F.explode(F.array_distinct(F.transform(full, _line_key))).alias("key"))
-    counts = held.groupBy("site", "key").agg(F.count("*").alias("holding")).where("holding > 1")
+    line = F.transform(full, lambda x: F.struct(_line_key(x).alias("key"), _is_long(x).alias("long")))
+    held = pages.select("site", F.explode(F.array_distinct(line)).alias("line")).select("site", "line.*")
+    counts = held.groupBy("site", "key", "long").agg(F.count("*").alias("holding")).where("holding > 1")
     totals = pages.groupBy("site").agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages)
-    limited = counts.join(totals, "site").withColumn("limit", max_ratio * F.col("pages")).where("holding > limit")
+    ratio = F.when(F.col("long"), LONG_PART * max_ratio).otherwise(max_ratio)
+    limited = counts.join(totals, "site").withColumn("limit", F.greatest(F.lit(1.0), ratio * F.col("pages"))).where("holding > limit")
     return limited.groupBy("site").agg(F.collect_list(F.struct("key", "limit")).alias("frequent"))
 
 
