@@ -146,6 +146,21 @@ def test_licence_notices_are_found_with_their_places(documents, make_prose):
     assert texts[-4][place["start"] : place["end"]] == "Released under the MIT License"
 
 
+def test_related_licences_are_told_apart():
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    notices = {
+        "GPL-2.0": gnu.format("program", "General Public License", "2"),
+        "GPL-3.0": gnu.format("file", "General Public License", "3"),
+        "LGPL-2.1": gnu.format("program", "Lesser General Public License", "2.1"),
+        "LGPL-3.0": gnu.format("library", "Lesser General Public License", "3"),
+        "AGPL-3.0": gnu.format("program", "Affero General Public License", "3"),
+    }
+    cases = [*notices.items(), *((name, t) for name, texts in license_texts.TEMPLATES.items() for t in texts)]
+    texts = [" ".join(t.split()).encode() for _, t in cases]
+    found = license_texts.find_notices(texts, license_texts.index_templates(license_texts.TEMPLATES))
+    assert [[n["license"] for n in notices] for notices in found] == [[name] for name, _ in cases]
+
+
 def test_piece_counts_equal_greedy_longest_matches(make_prose, rng):
     letters = b"abc"
     vocabulary = {bytes(rng.choices(letters, k=rng.randint(1, 5))) for _ in range(25)} | {b"a", b"b"}
