@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fathom.llm import (
     benchmark_overlap,
     boilerplate_lines,
+    fill_in_middle,
     license_texts,
     near_duplicates,
     personal_data,
@@ -127,3 +128,11 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents")
     found = docs.select("doc_id", license_texts.scanner()("text").alias("notices"))
     return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), F.array_distinct("notices.license").alias("licenses"), "notices")
+
+
+def fill_in_middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its form, lengths and digests of the example and of the text rebuilt from it."""
+    made = fill_in_middle.rearrange(read_table(spark, root, "documents"), "doc_id", "text")
+    digest = lambda x: F.sha2(x.cast("binary"), 256)
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), digest(restored).alias("restored_sha256"))

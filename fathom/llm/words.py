@@ -86,14 +86,14 @@ def split_words(texts: list[bytes], separators: np.ndarray, lower: bool = False)
     return Words(data, len(texts), doc, start, end, sums)
 
 
-def chunks(texts: list[str | None], limit: int = CHUNK_BYTES, most: int = 1 << 16) -> Iterator[list[bytes]]:
+def chunks(texts: list[str | bytes | None], limit: int = CHUNK_BYTES, most: int = 1 << 16) -> Iterator[list[bytes]]:
     """``texts`` as UTF-8 in runs of about ``limit`` bytes and at most ``most`` texts.
 
     A longer text stands alone; null is empty.
     """
     run, size = [], 0
     for t in texts:
-        b = (t or "").encode("utf-8", "surrogatepass")
+        b = t if isinstance(t, bytes) else (t or "").encode("utf-8", "surrogatepass")
         if run and (size + len(b) > limit or len(run) == most):
             yield run
             run, size = [], 0
