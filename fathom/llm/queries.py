@@ -22,6 +22,7 @@ from fathom.llm import (
     rule_outliers,
     sequence_packing,
     toxicity,
+    vector_search,
     word_pieces,
 )
 from fathom.session import read_table
@@ -136,3 +137,10 @@ def fill_in_middle_examples(spark: SparkSession, root: str) -> DataFrame:
     digest = lambda x: F.sha2(x.cast("binary"), 256)
     restored = fill_in_middle.restore(F.col("output"), F.col("form"))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"), digest(restored).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every 20th embedding, with components rounded down to 64ths."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", vector_search.on_grid(F.col("embedding"), 64).alias("v"))
+    found = vector_search.nearest(vectors, "vec_id", "v", F.col("vec_id") % 20 == 0)
+    return found.select("query_id", "rank", F.col("match_id").alias("vec_id"), "score")
