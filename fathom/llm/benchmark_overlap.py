@@ -28,19 +28,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.llm.text_udf import text_udf
+from fathom.llm.words import folded_words
 from fathom.session import scratch_dir
 
 WINDOW_WORDS = 13
 #: Text of the items of one automaton, which takes some hundred bytes of a worker's memory for each.
 MAX_ITEM_BYTES = 4_000_000
 
-_FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 RESULT = "n_words long, n_hit long, items array<string>, passages array<struct<item string, start long, end long>>"
 
 
 def normalised_words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "surrogatepass").translate(_FOLD).split()
+    return folded_words((text or "").encode("utf-8", "surrogatepass"))
 
 
 @dataclass

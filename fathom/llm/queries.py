@@ -21,6 +21,7 @@ from fathom.llm import (
     quality_neighbours,
     rule_outliers,
     sequence_packing,
+    target_sampling,
     toxicity,
     vector_search,
     word_pieces,
@@ -144,3 +145,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = read_table(spark, root, "embeddings").select("vec_id", vector_search.on_grid(F.col("embedding"), 64).alias("v"))
     found = vector_search.nearest(vectors, "vec_id", "v", F.col("vec_id") % 20 == 0)
     return found.select("query_id", "rank", F.col("match_id").alias("vec_id"), "score")
+
+
+def documents_like_the_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Importance weights of all documents towards the benchmark, and the rank of each one in a sample of a quarter of them."""
+    docs, target = read_table(spark, root, "documents"), read_table(spark, root, "benchmark")
+    return target_sampling.resample(docs, "doc_id", "text", target, "text").select("doc_id", "n_features", "weight", "score", "rank", "n_words")

@@ -141,6 +141,8 @@ def _matrix(packed: pd.Series, kind: str, size: int) -> np.ndarray:
 
 def _compare(kind: str, size: int, k: int) -> Callable:
     def compare(queries: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or others.empty:
+            return pd.DataFrame({c: np.zeros(0, dtype=np.int64) for c in ("row", "query_id", "match_id", "score")})
         query, key, product = best_matches(
             _matrix(queries["v"], kind, size), queries["row"].to_numpy(), _matrix(others["v"], kind, size), others["row"].to_numpy(), others["id"].to_numpy(), k
         )
@@ -179,7 +181,7 @@ def nearest(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int
     dealt = lambda parts, seed: F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(parts))
     every = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
     queries = stored.where("query").select("row", "id", "v", dealt(blocks, 1).alias("block"), every(shares).alias("share"))
-    others = stored.select("row", "id", "v", every(blocks).alias("block"), dealt(shares, 2).alias("share"))
+    others = spark.read.parquet(f"{root}/vectors").select("row", "id", "v", every(blocks).alias("block"), dealt(shares, 2).alias("share"))
     found = queries.groupBy("block", "share").cogroup(others.groupBy("block", "share")).applyInPandas(_compare(kind, size, k), "row long, query_id long, match_id long, score long")
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "match_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "match_id", "score")

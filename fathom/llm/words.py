@@ -22,6 +22,12 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Bytes that end a word when only letters and digits count; every non-ASCII byte is in a word.
 NON_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+_FOLD = bytes(b + 32 if 65 <= b <= 90 else 32 if NON_ALPHANUMERIC[b] else b for b in range(256))
+
+
+def folded_words(text: bytes) -> list[bytes]:
+    """Runs of letters, digits and non-ASCII characters, with A-Z folded."""
+    return text.translate(_FOLD).split()
 
 
 def mix(h: np.ndarray) -> np.ndarray:
