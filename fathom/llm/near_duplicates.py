@@ -14,7 +14,7 @@ Buckets and clusters of any size are handled: they are cut into blocks, and each
 blocks. Pairs never leave a task; it returns at most a few rows for each text.
 
 A text of fewer than five words is one shingle. Null and empty texts have none and are linked to
-nothing. An id names one text: rows that repeat an id with the same text are copies of each other.
+nothing. Every row is judged by its text: rows may lack an id or repeat one, with the same text or another.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathom.llm.text_udf import text_udf
@@ -285,10 +285,17 @@ def _verify_clusters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"text_id": ids[found], "links": links[found], "lower": ids[root[found]]})
 
 
+def text_hash(text: Column) -> Column:
+    """What tells the rows of one id apart; equal for equal texts."""
+    return F.xxhash64(text)
+
+
 def classes(docs: DataFrame, key: str, text: str) -> DataFrame:
     """One row for each row of ``docs``: its id, class, number of links to other texts, and number of copies.
 
-    ``class_id`` is the lowest id of all documents connected by links or equal words.
+    ``class_id`` is the lowest id of all documents connected by links or equal words, null if none has an id.
+    ``class_hash`` is the same for all rows of a class and null for texts without words; ``text_hash`` is that of
+    the row's text.
     """
     spark = docs.sparkSession
     root = scratch_dir(spark, "near-duplicates")
@@ -297,31 +304,67 @@ def classes(docs: DataFrame, key: str, text: str) -> DataFrame:
         df.write.parquet(f"{root}/{name}")
         return spark.read.parquet(f"{root}/{name}")
 
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    signed = stored(docs.select("key", _signature_column()("text").alias("s")).select("key", "s.*"), "signatures")
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), text_hash(F.col(text)).alias("text_hash"))
+    signed = stored(docs.select("key", "text_hash", _signature_column()("text").alias("s")).select("key", "text_hash", "s.*"), "signatures")
     with_words = signed.where("text_id != 0")
-    texts = with_words.groupBy("text_id").agg(F.min("key").alias("first_key"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
+    texts = with_words.groupBy("text_id").agg(
+        F.min("key").alias("first_key"), F.min("text_hash").alias("text_hash"), F.count("*").alias("copies"), F.first("signature").alias("signature")
+    )
     texts = stored(texts, "texts")
 
     banded = texts.select("text_id", F.explode(_bands_column()("signature")).alias("band"))
     bucketed = _in_blocks(banded, "band", BUCKET_BLOCK).join(texts.select("text_id", "signature"), "text_id")
     sorted_rows = bucketed.select("task", "side", "text_id", "signature").repartition("task").sortWithinPartitions("task", "text_id")
     clusters = components(sorted_rows.mapInPandas(_link_buckets, "a long, b long"), f"{root}/candidates")
-    clusters = clusters.join(texts.select(F.col("text_id").alias("node"), "first_key"), "node")
+    clusters = clusters.select(F.col("node").alias("text_id"), F.col("lowest").alias("cluster"))
 
-    members = docs.join(clusters.select(F.col("first_key").alias("key"), "node", F.col("lowest").alias("cluster")), "key")
-    members = members.select("node", "cluster", _shingle_sets_column()("text").alias("s")).where("s.text_id = node").select("cluster", "s.*")
-    blocks = _in_blocks(clusters.select(F.col("node").alias("text_id"), F.col("lowest").alias("cluster")), "cluster", CLUSTER_BLOCK)
-    to_verify = members.drop("cluster").join(blocks, "text_id").select("task", "side", "text_id", "shingles").repartition("task").sortWithinPartitions("task", "text_id")
+    # One row of each text is read again, found by its hash; copies are dropped before they leave their task.
+    wanted = texts.join(clusters, "text_id").select("text_hash")
+    members = docs.select("text_hash", "text").join(wanted, "text_hash", "left_semi").dropDuplicates(["text_hash"])
+    members = members.select(_shingle_sets_column()("text").alias("s")).select("s.*")
+    to_verify = members.join(_in_blocks(clusters, "cluster", CLUSTER_BLOCK), "text_id").select("task", "side", "text_id", "shingles").repartition("task").sortWithinPartitions("task", "text_id")
     verified = stored(to_verify.mapInPandas(_verify_clusters, "text_id long, links long, lower long"), "verified")
 
     links = verified.groupBy("text_id").agg(F.sum("links").alias("n_links"))
     joined = components(verified.select(F.col("text_id").alias("a"), F.col("lower").alias("b")), f"{root}/classes")
     members = joined.join(texts.select(F.col("text_id").alias("node"), "first_key"), "node")
     lowest_key = members.groupBy("lowest").agg(F.min("first_key").alias("class_id"))
-    linked = members.join(lowest_key, "lowest").select(F.col("node").alias("text_id"), "class_id").join(links, "text_id")
+    linked = members.join(lowest_key, "lowest").select(F.col("node").alias("text_id"), "class_id", "lowest", F.lit(True).alias("linked")).join(links, "text_id")
     per_text = texts.select("text_id", "first_key", "copies").join(linked, "text_id", "left")
-    per_text = per_text.select("text_id", F.coalesce("class_id", "first_key").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), (F.col("copies") - 1).alias("n_copies"))
-    found = signed.select("key", "text_id").join(per_text, "text_id", "left")
+    per_text = per_text.select(
+        "text_id",
+        F.when(F.col("linked"), F.col("class_id")).otherwise(F.col("first_key")).alias("class_id"),
+        F.coalesce("lowest", "text_id").alias("class_hash"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (F.col("copies") - 1).alias("n_copies"),
+    )
+    found = signed.select("key", "text_hash", "text_id").join(per_text, "text_id", "left")
     none = F.lit(0).cast("long")
-    return found.select(F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"), F.coalesce("n_links", none).alias("n_links"), F.coalesce("n_copies", none).alias("n_copies"))
+    return found.select(
+        F.col("key").alias(key),
+        F.when(F.col("text_id") == 0, F.col("key")).otherwise(F.col("class_id")).alias("class_id"),
+        F.coalesce("n_links", none).alias("n_links"),
+        F.coalesce("n_copies", none).alias("n_copies"),
+        "class_hash",
+        "text_hash",
+    )
+
+
+def one_of_each_class(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``docs`` with one row of each class: that with the lowest id, or any one if none has an id.
+
+    Rows without words all stay.
+    """
+    found = classes(docs, key, text).withColumn("_id", F.col(key)).where("class_hash IS NOT NULL")
+    order = F.struct(F.col("_id").isNull(), "_id", "text_hash")
+    first = found.groupBy("class_hash").agg(F.min(order).alias("first"))
+    rows = found.groupBy("_id", "text_hash", "class_hash").count().join(first, "class_hash").select("_id", "text_hash", "count", (order == F.col("first")).alias("chosen"))
+    rows.where("NOT chosen OR count > 1").write.parquet(root := scratch_dir(docs.sparkSession, "repeated-rows"))
+    rows = docs.sparkSession.read.parquet(root)
+
+    def same(named: DataFrame) -> Column:
+        return F.col(f"`{key}`").eqNullSafe(named["_id"]) & (text_hash(F.col(f"`{text}`")) == named["text_hash"])
+
+    once = docs.join(rows, same(rows), "left_anti")
+    repeated = rows.where("chosen")
+    return once.unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([key, text]))
