@@ -7,8 +7,7 @@ takes the documents that the one before kept, and its result is written before t
 reads it, so a failure repeats one stage at most. The first four stages return the columns of
 ``documents``; the last one returns the place of each piece of a document in a training sequence.
 
-Documents without an id are judged like others where a stage looks at the text alone; the
-near-duplicate stage keeps them.
+Every stage judges a document by its text: documents may lack an id or repeat one.
 """
 
 from __future__ import annotations
@@ -40,12 +39,8 @@ def without_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of near duplicates, once."""
-    found = near_duplicates.classes(docs, "doc_id", "text")
-    repeated = found.where("doc_id != class_id").select("doc_id").distinct()
-    kept = docs.join(repeated, "doc_id", "left_anti")
-    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("text"))
-    return kept.withColumn("_row", unnamed).dropDuplicates(["doc_id", "_row"]).select(docs.columns)
+    """Keep the document with the lowest id of each class of near duplicates."""
+    return near_duplicates.one_of_each_class(docs, "doc_id", "text")
 
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
