@@ -27,7 +27,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm.text_udf import text_udf
 from fathom.llm.words import folded_words
 from fathom.session import scratch_dir
 
@@ -142,7 +141,7 @@ def scanner(index: ItemIndex) -> Callable[[Column], Column]:
     """A column function that gives each text's RESULT; passages are code point ranges of the text as it is."""
     shared = SparkSession.active().sparkContext.broadcast(index)
 
-    @text_udf(RESULT)
+    @F.pandas_udf(RESULT)
     def scan(texts: pd.Series) -> pd.DataFrame:
         own, rows = shared.value, []
         for text in texts:
@@ -155,7 +154,7 @@ def scanner(index: ItemIndex) -> Callable[[Column], Column]:
 
 
 def _n_words() -> Callable[[Column], Column]:
-    @text_udf("long")
+    @F.pandas_udf("long")
     def n_words(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: len(normalised_words(t))).astype("int64")
 
@@ -166,7 +165,7 @@ def _hit_ranges(index: ItemIndex) -> Callable[[Column], Column]:
     """A column function that gives each text's hit word ranges and passages, null without hits."""
     shared = SparkSession.active().sparkContext.broadcast(index)
 
-    @text_udf("hits array<struct<start long, end long>>, " + RESULT[RESULT.index("passages") :])
+    @F.pandas_udf("hits array<struct<start long, end long>>, " + RESULT[RESULT.index("passages") :])
     def hits(texts: pd.Series) -> pd.DataFrame:
         own, rows = shared.value, []
         for text in texts:

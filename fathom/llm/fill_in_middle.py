@@ -23,7 +23,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fathom.llm.text_udf import text_udf
 from fathom.llm.words import chunks
 
 #: What stands before the prefix, the suffix and the middle.
@@ -95,7 +94,7 @@ def cut_texts(texts: list[bytes], first: np.ndarray, second: np.ndarray, end: in
 
 
 def _cuts(end: str) -> Callable:
-    @text_udf("n long, prefix_end long, middle_end long, prefix_chars long, middle_chars long")
+    @F.pandas_udf("n long, prefix_end long, middle_end long, prefix_chars long, middle_chars long")
     def cuts(texts: pd.Series, first: pd.Series, second: pd.Series) -> pd.DataFrame:
         first, second, at, found = first.to_numpy(), second.to_numpy(), 0, []
         for run in chunks(texts.tolist()):

@@ -1,25 +1,27 @@
 """Licence notices in texts, by the words they share with known templates.
 
-Sentences, lines, paragraphs and the whole text are compared with each template by the Dice
-coefficient of their sets of word pairs: twice the common pairs, divided by the pairs of both. Two
-sets can only reach the threshold if their sizes are close, so most templates are ruled out by size
-before anything is compared, and only units that share a pair with some template are looked at.
-
-Letter case, punctuation and line breaks don't matter. Null and empty texts hold no notice. Repeated
-rows get equal results.
+A template and a stretch of words are compared by the Dice coefficient of their sets of word pairs: twice the
+common pairs, divided by the pairs of both. Two sets can only reach the threshold if their sizes are close, and if
+enough pairs of the template stand near each other. These bounds rule out nearly every template before anything is
+compared. Where they leave one, the stretch from one common pair to another with the best coefficient is taken; of
+stretches that overlap, the one closest to its template gives the licence its name.
+
+Letter case, punctuation, comment marks and line breaks don't matter, nor does the text around a notice. Null and
+empty texts hold no notice. Repeated rows get equal results.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from fathom.llm.text_udf import text_udf
-from fathom.llm.words import NON_ALPHANUMERIC, Words, chunks, run_hashes, split_words
+from fathom.llm.words import NON_ALPHANUMERIC, chunks, run_hashes, split_words
 
 THRESHOLD = 0.75
 
@@ -119,6 +121,9 @@ RESULT = "array<struct<license:string,start:long,end:long,dice:double>>"
 class TemplateIndex:
     names: list[str]
     sizes: np.ndarray
+    """Different word pairs of each template."""
+    lengths: np.ndarray
+    """All word pairs of each template."""
     pairs: np.ndarray
     """All word pairs of the templates, ascending."""
     holds: np.ndarray
@@ -132,56 +137,77 @@ def index_templates(templates: dict[str, list[str]]) -> TemplateIndex:
     pairs, row = np.unique(pair, return_inverse=True)
     holds = np.zeros((len(pairs), len(named)), dtype=bool)
     holds[row, words.doc[first]] = True
-    return TemplateIndex([n for n, _ in named], holds.sum(axis=0), pairs, holds)
-
-
-def _units(words: Words) -> list[np.ndarray]:
-    """For each kind of unit, the number of the unit that each word is in."""
-    data = words.data
-    after = np.r_[data[1:], np.uint8(10)]
-    line_end = data == 10
-    sentence_end = line_end | (np.isin(data, list(b".!?")) & np.isin(after, [10, 13, 32]))
-    paragraph_end = line_end & (after == 10)
-    text_end = np.zeros(len(data), dtype=bool)
-    last = np.flatnonzero(np.r_[words.doc[1:] != words.doc[:-1], True]) if len(words.doc) else np.zeros(0, np.int64)
-    text_end[words.end[last]] = True
-    return [np.cumsum(e | text_end)[words.start] for e in (sentence_end, line_end, paragraph_end, text_end)]
+    return TemplateIndex([n for n, _ in named], holds.sum(axis=0), np.bincount(words.doc[first], minlength=len(named)), pairs, holds)
+
+
+def _stretches(at: np.ndarray, size: int, length: int, threshold: float) -> list[tuple[int, int]]:
+    """First and last of the common pairs (at ascending positions ``at``) of each stretch that may reach the threshold.
+
+    Of n pairs, at most ``size`` are common, so 2 * size / (n + size) bounds n, and n >= common bounds the common ones.
+    """
+    least, most = int(np.ceil(threshold * size / (2 - threshold))), size * (2 / threshold - 1)
+    start = np.flatnonzero(at[least - 1 :] - at[: max(0, len(at) - least + 1)] < most)
+    if not len(start):
+        return []
+    dice, end = (np.concatenate(x) for x in zip(*(_best_ends(at, start[i : i + 4096], size, length, least, int(most)) for i in range(0, len(start), 4096))))
+    taken: list[tuple[int, int]] = []
+    for k in np.argsort(-dice, kind="stable").tolist():
+        if dice[k]:
+            _take(taken, int(start[k]), int(end[k]) + 1)
+    return [(a, b - 1) for a, b in taken]
+
+
+def _best_ends(at: np.ndarray, start: np.ndarray, size: int, length: int, least: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the stretches that begin at each common pair ``start``, the best coefficient and the pair they end at."""
+    end = start[:, None] + np.arange(least - 1, max(least, most + 1))
+    inside = end < len(at)
+    end = np.minimum(end, len(at) - 1)
+    common, pairs = end - start[:, None] + 1, at[end] - at[start][:, None] + 1
+    dice = np.where(inside & (pairs <= most + length - size), 2 * np.minimum(common, length) / (pairs + length), 0)
+    best = dice.argmax(axis=1)
+    return dice[np.arange(len(start)), best], end[np.arange(len(start)), best]
+
+
+def _take(taken: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Add a range to sorted ranges if it overlaps none of them."""
+    i = bisect_left(taken, (end,))
+    free = i == 0 or taken[i - 1][1] <= start
+    if free:
+        taken.insert(i, (start, end))
+    return free
 
 
 def find_notices(texts: list[bytes], index: TemplateIndex, threshold: float = THRESHOLD) -> list[list[dict]]:
     words = split_words(texts, NON_ALPHANUMERIC, lower=True)
     found: list[dict[tuple[str, int, int], float]] = [{} for _ in texts]
-    h = words.hashes()
-    pair, first = run_hashes(h, words.doc, 2)
+    pair, first = run_hashes(words.hashes(), words.doc, 2)
     row = np.minimum(np.searchsorted(index.pairs, pair), len(index.pairs) - 1)
-    shared = index.pairs[row] == pair
+    shared = np.flatnonzero(index.pairs[row] == pair)
+    row, word = row[shared], first[shared]
+    place = word + words.doc[word] * (4 * int(index.lengths.max()))  # no stretch reaches from one text into the next
     text_start = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    for unit in _units(words) if shared.any() else []:
-        inside = unit[first] == unit[first + 1]
-        hits = np.flatnonzero(shared & inside)
-        for u in np.unique(unit[first[hits]]):
-            a, b = np.searchsorted(unit, [u, u + 1])
-            here = slice(*np.searchsorted(first, [a, b - 1]))
-            size = len(np.unique(pair[here]))
-            close = np.minimum(size, index.sizes) * 2 >= threshold * (size + index.sizes)
-            if close.any():
-                common = index.holds[np.unique(row[here][shared[here]])][:, close].sum(axis=0)
-                dice = 2 * common / (size + index.sizes[close])
-                best = int(dice.argmax())
-                if dice[best] >= threshold:
-                    doc = words.doc[a]
-                    place = index.names[np.flatnonzero(close)[best]], int(words.start[a] - text_start[doc]), int(words.end[b - 1] - text_start[doc])
-                    found[doc][place] = float(dice[best])
+    for t, name in enumerate(index.names):
+        own = np.flatnonzero(index.holds[row, t])
+        for a, b in _stretches(place[own], int(index.sizes[t]), int(index.lengths[t]), threshold):
+            a, b = own[a], own[b]
+            size = len(np.unique(pair[shared[a] : shared[b] + 1]))
+            dice = 2 * index.holds[np.unique(row[a : b + 1]), t].sum() / (size + index.sizes[t])
+            if dice >= threshold:
+                doc = words.doc[word[a]]
+                found[doc][name, int(words.start[word[a]] - text_start[doc]), int(words.end[word[b] + 1] - text_start[doc])] = float(dice)
     return [_widest(f, t) for f, t in zip(found, texts)]
 
 
 def _widest(found: dict[tuple[str, int, int], float], text: bytes) -> list[dict]:
     """Notices that overlap no better one, with byte ranges turned into code point ranges."""
     out: list[tuple[str, int, int, float]] = []
+    taken: list[tuple[int, int]] = []
     for (name, a, b), dice in sorted(found.items(), key=lambda f: (-f[1], f[0][1] - f[0][2], f[0])):
-        if all(b <= c or d <= a for _, c, d, _ in out):
+        if _take(taken, a, b):
             out.append((name, a, b, dice))
-    at = lambda n: len(text[:n].decode("utf-8", "surrogatepass"))
+    if out:
+        characters = np.r_[0, np.cumsum((np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80)]
+    at = lambda n: int(characters[n])
     return [{"license": n, "start": at(a), "end": at(b), "dice": d} for n, a, b, d in sorted(out, key=lambda o: o[1])]
 
 
@@ -189,7 +215,7 @@ def scanner(templates: dict[str, list[str]] = TEMPLATES, threshold: float = THRE
     """A column function: the notices of each text, with code point ranges and the template's Dice coefficient."""
     index = index_templates(templates)
 
-    @text_udf(RESULT)
+    @F.pandas_udf(RESULT)
     def notices(texts: pd.Series) -> pd.Series:
         return pd.Series([n for run in chunks(texts.tolist()) for n in find_notices(run, index, threshold)], dtype=object)
 

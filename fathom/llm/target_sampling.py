@@ -31,9 +31,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm.text_udf import text_udf
 from fathom.llm.words import chunks, folded_words
 from fathom.operators.split import indexed_with_total
+from fathom.session import scratch_dir
 
 BUCKETS = 10_000
 DICTIONARY_WORDS = 20_000
@@ -155,7 +155,7 @@ def scorer(gains: list[int], dictionary: list[bytes]) -> Callable:
     """A column function that gives each text's ``n_words``, ``n_features`` and ``weight``, the floored mean gain."""
     shared = SparkSession.active().sparkContext.broadcast((b" ".join(dictionary), np.array(gains, dtype=np.int64)))
 
-    @text_udf("n_words long, n_features long, weight long")
+    @F.pandas_udf("n_words long, n_features long, weight long")
     def score(texts: pd.Series) -> pd.DataFrame:
         words, own = shared.value
         rows = [np.zeros((0, 3), dtype=np.int64)]
@@ -182,6 +182,8 @@ def resample(docs: DataFrame, key: str, text: str, target: DataFrame, target_tex
     uniform = (F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") + 0.5) / 4294967296.0
     scored = docs.select(F.col(key).alias("key"), scorer(gains, dictionary)(text).alias("s")).select("key", "s.*")
     scored = scored.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
+    scored.write.parquet(root := scratch_dir(docs.sparkSession, "importance"))  # sorting reads its input twice
+    scored = docs.sparkSession.read.parquet(root)
 
     order = scored.withColumns({"_short": F.col("n_words") < min_words, "_order": -F.col("score")})
     placed, _ = indexed_with_total(order, ["_short", "_order", "key"], out="_place")

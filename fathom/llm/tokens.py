@@ -1,14 +1,12 @@
-"""Token ids of many texts, with the ids of each word kept for reuse.
-
-A byte-level BPE tokenizer splits a text before it merges bytes, and always beside a single space or
-line feed between two other characters. So the ids of a text are those of its words one after
-another, each taken with the character before it. A batch's words are hashed and sorted, its
-distinct words are looked up once, and only words that the worker hasn't seen yet are encoded. Texts
-with runs of white space or rare white-space characters are encoded whole.
-
-New words of Latin text go to the faster of two libraries that give the same ids for one
-vocabulary; for other scripts, where their character tables may differ, the tokenizer file's own
-library decides.
+"""Token ids of many texts.
+
+Latin texts go whole to the faster of two libraries that give the same ids for one vocabulary. For other
+scripts, where their character tables may differ, the tokenizer file's own library decides, which is some ten
+times slower. Its ids are therefore kept for each word: a byte-level BPE tokenizer splits a text before it merges
+bytes, and always beside a single space or line feed between two other characters. So the ids of a text are those
+of its words one after another, each taken with the character before it. A batch's words are hashed and sorted, its
+distinct words are looked up once, and only words that the worker hasn't seen yet are encoded. Texts with runs of
+white space or rare white-space characters are encoded whole.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ import json
 import os
 import re
 import struct
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -26,7 +24,7 @@ from tokenizers import Tokenizer
 from fathom.llm.words import Words, split_words
 
 #: Words whose ids a worker keeps; when there are more, it starts anew. Some 200 bytes each.
-MAX_KEPT = 300_000
+MAX_KEPT = 100_000
 #: Longer words are rarely seen twice and aren't kept.
 MAX_KEPT_BYTES = 40
 #: How the tokenizer splits a text before it merges bytes.
@@ -36,6 +34,8 @@ _SEPARATORS = np.isin(np.arange(256), [10, 32])
 #: UTF-8 bytes of the white-space characters that take three.
 _WIDE_SPACES = [int.from_bytes(c.encode(), "big") for c in map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))]
 _BEYOND_LATIN = re.compile(r"[^\x00-\u024F]")
+#: Lead bytes of the same characters, and of a few Latin ones.
+_NOT_LATIN = re.compile(rb"[\xC9-\xFF]")
 
 
 def byte_of_character() -> dict[str, int]:
@@ -47,9 +47,7 @@ def byte_of_character() -> dict[str, int]:
 
 class WordEncoder:
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.path = path
         with open(path, encoding="utf-8") as f:
             content = json.load(f)
         vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
@@ -63,6 +61,13 @@ class WordEncoder:
         self.token_bytes[list(ranks.values())] = [len(piece) for piece in ranks]
         self.known: dict[int, bytes] = {}
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        own = Tokenizer.from_file(self.path)
+        own.encode_special_tokens = True  # their strings in a text are ordinary text
+        return own
+
     def _encode(self, text: str) -> bytes:
         if _BEYOND_LATIN.search(text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -72,6 +77,11 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text (UTF-8), as little-endian unsigned 32-bit numbers."""
+        other = [i for i, t in enumerate(texts) if _NOT_LATIN.search(t)]
+        out = dict(zip(other, self._encode_by_word([texts[i] for i in other]) if other else ()))
+        return [out[i] if i in out else self._encode(t.decode("utf-8", "replace")) for i, t in enumerate(texts)]
+
+    def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
         words = split_words(texts, _SEPARATORS)
         ids, ends = self._joined(words)
         sizes = np.bincount(words.doc, ends - np.r_[0, ends[:-1]], len(texts)).astype(np.int64)

@@ -161,6 +161,28 @@ def test_related_licences_are_told_apart():
     assert [[n["license"] for n in notices] for notices in found] == [[name] for name, _ in cases]
 
 
+@pytest.mark.parametrize("wrap", ["\n", "\r\n", "\n * ", "\n# ", "\n// "])
+def test_notices_wrapped_anywhere_keep_their_names(make_prose, rng, wrap):
+    cases = []
+    for name, templates in license_texts.TEMPLATES.items():
+        for words in map(str.split, templates):
+            cut = rng.randrange(1, len(words))
+            every = rng.randint(4, 12)
+            cases.append((name, " ".join(words[:cut]) + wrap + " ".join(words[cut:])))
+            cases.append((name, wrap.join(" ".join(words[i : i + every]) for i in range(0, len(words), every))))
+    texts = [f"{make_prose(30)} {t} {make_prose(40)}" for _, t in cases]
+    found = license_texts.find_notices([t.encode() for t in texts], license_texts.index_templates(license_texts.TEMPLATES))
+    assert [[n["license"] for n in notices] for notices in found] == [[name] for name, _ in cases]
+    for (_, notice), text, notices in zip(cases, texts, found):
+        assert text[notices[0]["start"] : notices[0]["end"]].split()[0] == notice.split()[0]
+
+
+def test_many_notices_in_one_text(make_prose):
+    text = " ".join(f"{make_prose(9)} {license_texts.TEMPLATES[n][0]}" for n in ["MIT", "BSD", "ISC"] * 200)
+    found = license_texts.find_notices([b"", text.encode()], license_texts.index_templates(license_texts.TEMPLATES))
+    assert found[0] == [] and [n["license"] for n in found[1]] == ["MIT", "BSD", "ISC"] * 200
+
+
 def test_piece_counts_equal_greedy_longest_matches(make_prose, rng):
     letters = b"abc"
     vocabulary = {bytes(rng.choices(letters, k=rng.randint(1, 5))) for _ in range(25)} | {b"a", b"b"}
