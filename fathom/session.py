@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Bytes of one batch for a Python worker, so that batches of long texts stay small.
+BATCH_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Stream state on disk, so that it may outgrow an executor's heap.
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
@@ -28,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config(BATCH_BYTES_KEY, "16m")
         .config(STATE_STORE_KEY, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
