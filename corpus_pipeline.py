@@ -13,6 +13,8 @@ Every stage judges a document by its text: documents may lack an id or repeat on
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,12 +56,23 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return sequence_packing.pack(sequence_packing.token_pieces(docs, "doc_id", "text", tokenizer_file("byte_bpe_50k.json")))
 
 
+def _in_small_batches(stage: Callable) -> Callable:
+    """``stage`` in a session that sends texts to Python workers 1,000 at a time, since both sides hold whole batches."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 STAGES = [
-    ("toxicity", without_toxic_documents),
-    ("boilerplate lines", without_boilerplate_lines),
-    ("near duplicates", one_of_each_class),
-    ("benchmark texts", without_benchmark_texts),
-    ("packing", packed),
+    ("toxicity", _in_small_batches(without_toxic_documents)),
+    ("boilerplate lines", _in_small_batches(without_boilerplate_lines)),
+    ("near duplicates", _in_small_batches(one_of_each_class)),
+    ("benchmark texts", _in_small_batches(without_benchmark_texts)),
+    ("packing", _in_small_batches(packed)),
 ]
 
 
