@@ -1,29 +1,33 @@
-"""Streaming counters over landed record folders.
+"""Streaming counters over landed records.
 
-Each counter has a ``run_*`` function, which processes every file now in ``source_dir`` and
-stops (it resumes from ``state_dir`` on the next call), and a ``*_result`` function, which
-reads the counter's current result as a DataFrame. ``lateness`` is an optional watermark
-delay: with it, state older than the delay is dropped (bounded state); without it no row is
-ever dropped for being late and window state is kept.
+Each counter has a ``run_*`` function, which takes a streaming DataFrame (landed parquet files, a folder of text files,
+a broker topic), processes everything that is there now and stops; it resumes from ``state_dir`` on the next call. Its
+``*_result`` function reads the current result. ``lateness`` is an optional watermark delay: with it, state older than
+the delay is dropped (bounded state); without it no row is ever dropped for being late and window state is kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from fathom.streaming import counters
+from fathom.streaming import counters, visits
 from fathom.streaming.runner import (
     BATCH_COL,
-    latest_rows,
+    current_rows,
     output_dir,
-    read_parquet_stream,
     run_batches,
     run_file_sink,
     run_updates,
+    time_bucket,
 )
 
+#: Parts in which the tags of one window are ranked.
+PARTS = 16
+#: Buckets of the stored visits.
+USER_BUCKETS = 64
 WORD_SCHEMA = "window_start timestamp, word string, n bigint"
 
 
@@ -31,48 +35,67 @@ def _watermark(df: DataFrame, ts: str, lateness: str | None) -> DataFrame:
     return df.withWatermark(ts, lateness) if lateness else df
 
 
-def _stream(spark, source_dir, schema, ts, lateness):
-    return _watermark(read_parquet_stream(spark, source_dir, schema), ts, lateness)
+def _run_windows(counts: DataFrame, state_dir: str, *keys: str) -> None:
+    """Keep the counts of each window (and key)."""
+    run_updates(counts, state_dir, ["window_start", *keys], time_bucket("window_start"))
+
+
+def sliding_sums(panes: DataFrame, key: str, values: list[str], length_seconds: int, slide_seconds: int) -> DataFrame:
+    """Sums of ``values`` for each ``key`` and window [start, start + length) that holds a pane of it.
+
+    A pane raises the sums when the first window that holds it starts, and lowers them after the last one. Two such
+    steps for each pane, added up in order of time, give every window's sums without a copy of the pane for each window.
+    """
+    at = F.unix_seconds("window_start")
+    steps = F.array(
+        F.struct((at - length_seconds + slide_seconds).alias("at"), *(F.col(v).alias(v) for v in values)),
+        F.struct((at + slide_seconds).alias("at"), *((-F.col(v)).alias(v) for v in values)),
+    )
+    steps = panes.select(key, F.explode(steps).alias("s")).groupBy(key, "s.at").agg(*(F.sum(f"s.{v}").alias(v) for v in values))
+    in_order = Window.partitionBy(key).orderBy("at")
+    running = steps.select(key, "at", F.lead("at").over(in_order).alias("until"), *(F.sum(v).over(in_order).alias(v) for v in values))
+    starts = F.explode(F.sequence("at", F.col("until") - slide_seconds, F.lit(slide_seconds)))
+    return running.where(F.col(values[0]) > 0).select(starts.alias("start"), key, *values).withColumn("start", F.timestamp_seconds("start"))
 
 
 # ---------------------------------------------------------------- dropped text files
 
 
-def run_file_wordcount(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType,
+def run_file_wordcount(stream: DataFrame, state_dir: str,
                        batch: str = "2 seconds", lateness: str | None = None) -> None:
     """Words of files in 2-second arrival batches (``arrival_ts``), counted per batch."""
-    lines = _stream(spark, source_dir, schema, "arrival_ts", lateness)
+    lines = _watermark(stream, "arrival_ts", lateness)
     rows = counters.words(lines, "arrival_ts", F.col("value"))
-    run_updates(counters.window_counts(rows, "word", batch).drop("window_end"), state_dir)
+    _run_windows(counters.window_counts(rows, "word", batch).drop("window_end"), state_dir, "word")
 
 
 def file_wordcount_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    rows = latest_rows(spark, state_dir, ["window_start", "word"], ["n"], WORD_SCHEMA)
+    rows = current_rows(spark, state_dir, WORD_SCHEMA)
     return rows.withColumnRenamed("window_start", "batch_start")
 
 
 # ---------------------------------------------------------------- broker records
 
 
-def run_broker_wordcount(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType,
+def run_broker_wordcount(stream: DataFrame, state_dir: str,
                          topic: str = "wordfeed", length: str = "1 second", slide: str | None = None,
                          lateness: str | None = None) -> None:
     """Words of one topic per window of record time, redeliveries counted once."""
-    records = _stream(spark, source_dir, schema, "timestamp", lateness).where(F.col("topic") == topic)
+    records = _watermark(stream, "timestamp", lateness).where(F.col("topic") == topic)
     records = counters.unique_records(records, lateness is not None)
     rows = counters.broker_topic_words(records, topic)
-    run_updates(counters.window_counts(rows, "word", length, slide), state_dir)
+    _run_windows(counters.window_counts(rows, "word", length, slide), state_dir, "word")
 
 
 def broker_wordcount_result(spark: SparkSession, state_dir: str, with_end: bool = False) -> DataFrame:
     values = ["window_end", "n"] if with_end else ["n"]
     schema = "window_start timestamp, word string, " + ("window_end timestamp, " if with_end else "") + "n bigint"
-    rows = latest_rows(spark, state_dir, ["window_start", "word"], values, schema)
+    rows = current_rows(spark, state_dir, schema)
     cols = ["window_start", "window_end", "word", "n"] if with_end else ["window_start", "word", "n"]
     return rows.select(*cols)
 
 
-def run_sliding_wordcount(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType,
+def run_sliding_wordcount(stream: DataFrame, state_dir: str,
                           topic: str = "wordfeed", slide: str = "2 seconds", lateness: str | None = None) -> None:
     """Slide-sized pane counts per word; sliding windows are rolled up from panes on read.
 
@@ -80,16 +103,14 @@ def run_sliding_wordcount(spark: SparkSession, source_dir: str, state_dir: str,
     streaming state (one entry per pane and word) instead of window counts (300 per record)
     cuts state and shuffle by up to 300 times.
     """
-    run_broker_wordcount(spark, source_dir, state_dir, schema, topic, slide, None, lateness)
+    run_broker_wordcount(stream, state_dir, topic, slide, None, lateness)
 
 
 def sliding_wordcount_result(spark: SparkSession, state_dir: str, length_seconds: int = 600,
                              slide_seconds: int = 2) -> DataFrame:
-    """Sum the panes of every window [start, start + length) with start a multiple of the slide."""
-    panes = latest_rows(spark, state_dir, ["window_start", "word"], ["n"], WORD_SCHEMA)
-    spread = panes.select(F.explode(window_starts("window_start", length_seconds, slide_seconds)).alias("start"),
-                          "word", "n")
-    windows = spread.groupBy("start", "word").agg(F.sum("n").alias("n"))
+    """Word counts of every window [start, start + length) with start a multiple of the slide."""
+    panes = current_rows(spark, state_dir, WORD_SCHEMA)
+    windows = sliding_sums(panes, "word", ["n"], length_seconds, slide_seconds)
     return windows.select(
         F.col("start").alias("window_start"),
         F.timestamp_seconds(F.unix_seconds("start") + length_seconds).alias("window_end"),
@@ -98,9 +119,9 @@ def sliding_wordcount_result(spark: SparkSession, state_dir: str, length_seconds
     )
 
 
-def run_broker_landing(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType) -> None:
+def run_broker_landing(stream: DataFrame, state_dir: str) -> None:
     """Land each distinct (topic, partition, offset) once, partitioned by topic."""
-    records = read_parquet_stream(spark, source_dir, schema)
+    records = stream
     run_file_sink(counters.landed_records(counters.unique_records(records)), state_dir, ["topic"])
 
 
@@ -112,31 +133,31 @@ def broker_landing_result(spark: SparkSession, state_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- agent events, topics, frames
 
 
-def run_event_count(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType,
+def run_event_count(stream: DataFrame, state_dir: str,
                     interval: str = "2 seconds", lateness: str | None = None) -> None:
-    events = _stream(spark, source_dir, schema, "ts", lateness).select("ts")
-    run_updates(counters.window_counts(events, None, interval).drop("window_end"), state_dir)
+    events = _watermark(stream, "ts", lateness).select("ts")
+    _run_windows(counters.window_counts(events, None, interval).drop("window_end"), state_dir)
 
 
 def event_count_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_rows(spark, state_dir, ["window_start"], ["n"], "window_start timestamp, n bigint")
+    return current_rows(spark, state_dir, "window_start timestamp, n bigint")
 
 
-def run_topic_wordcount(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType,
+def run_topic_wordcount(stream: DataFrame, state_dir: str,
                         topic: str = "sensors/hall1/temp", interval: str = "2 seconds",
                         lateness: str | None = None) -> None:
-    rows = counters.exact_topic_words(_stream(spark, source_dir, schema, "ts", lateness), topic)
-    run_updates(counters.window_counts(rows, "word", interval).drop("window_end"), state_dir)
+    rows = counters.exact_topic_words(_watermark(stream, "ts", lateness), topic)
+    _run_windows(counters.window_counts(rows, "word", interval).drop("window_end"), state_dir, "word")
 
 
-def run_prefix_wordcount(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType,
+def run_prefix_wordcount(stream: DataFrame, state_dir: str,
                          prefix: str = "test", interval: str = "2 seconds", lateness: str | None = None) -> None:
-    rows = counters.prefix_frame_words(_stream(spark, source_dir, schema, "ts", lateness), prefix)
-    run_updates(counters.window_counts(rows, "word", interval).drop("window_end"), state_dir)
+    rows = counters.prefix_frame_words(_watermark(stream, "ts", lateness), prefix)
+    _run_windows(counters.window_counts(rows, "word", interval).drop("window_end"), state_dir, "word")
 
 
 def word_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_rows(spark, state_dir, ["window_start", "word"], ["n"], WORD_SCHEMA)
+    return current_rows(spark, state_dir, WORD_SCHEMA)
 
 
 # ---------------------------------------------------------------- posts and tags
@@ -151,49 +172,44 @@ def window_starts(pane_start: str, length_seconds: int, slide_seconds: int):
     )
 
 
-def run_tag_counts(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType,
+def run_tag_counts(stream: DataFrame, state_dir: str,
                    slide: str = "2 seconds", lateness: str | None = None) -> None:
     """Tag counts per slide-sized pane; sliding windows of any length are rolled up on read."""
-    posts = _stream(spark, source_dir, schema, "ts", lateness)
+    posts = _watermark(stream, "ts", lateness)
     posts = posts.dropDuplicatesWithinWatermark(["post_id"]) if lateness else posts.dropDuplicates(["post_id"])
     panes = counters.window_counts(counters.tags(posts), "tag", slide)
-    run_updates(panes.drop("window_end"), state_dir)
+    _run_windows(panes.drop("window_end"), state_dir, "tag")
 
 
 def _tag_panes(spark: SparkSession, state_dir: str) -> DataFrame:
-    return latest_rows(spark, state_dir, ["window_start", "tag"], ["n"],
-                       "window_start timestamp, tag string, n bigint")
+    return current_rows(spark, state_dir, "window_start timestamp, tag string, n bigint")
 
 
 def popular_tags_result(spark: SparkSession, state_dir: str, lengths: tuple[int, ...] = (60, 10),
                         slide_seconds: int = 2, top: int = 10) -> DataFrame:
-    """Top tags per window (n descending, then tag) with the window's number of distinct tags."""
-    from pyspark.sql import Window
+    """Top tags per window (n descending, then tag) with the window's number of distinct tags.
 
+    Each window's tags are ranked in PARTS parts first, so that no task sees all tags of a busy window.
+    """
     panes = _tag_panes(spark, state_dir)
-    spreads = [
-        panes.select(F.lit(sec).alias("window_seconds"),
-                     F.explode(window_starts("window_start", sec, slide_seconds)).alias("start"), "tag", "n")
-        for sec in lengths
-    ]
-    spread = spreads[0]
-    for other in spreads[1:]:
-        spread = spread.unionByName(other)
-    counts = spread.groupBy("window_seconds", "start", "tag").agg(F.sum("n").alias("n"))
-    per_window = Window.partitionBy("window_seconds", "start")
-    ranked = counts.withColumn("rank", F.row_number().over(per_window.orderBy(F.col("n").desc(), F.col("tag"))))
-    ranked = ranked.withColumn("distinct_tags", F.count(F.lit(1)).over(per_window))
-    return ranked.where(F.col("rank") <= top).select(
+    counts = reduce(DataFrame.unionByName, (sliding_sums(panes, "tag", ["n"], sec, slide_seconds).withColumn("window_seconds", F.lit(sec)) for sec in lengths))
+    best = [F.col("n").desc(), F.col("tag")]
+    part = Window.partitionBy("window_seconds", "start", F.pmod(F.xxhash64("tag"), F.lit(PARTS)))
+    first = counts.withColumns({"place": F.row_number().over(part.orderBy(*best)), "tags": F.count(F.lit(1)).over(part)}).where(F.col("place") <= top)
+    window = Window.partitionBy("window_seconds", "start")
+    distinct = F.sum(F.when(F.col("place") == 1, F.col("tags"))).over(window)
+    ranked = first.withColumns({"rank": F.row_number().over(window.orderBy(*best)), "distinct_tags": distinct}).where(F.col("rank") <= top)
+    return ranked.select(
         F.col("window_seconds").cast("int"), F.col("start").alias("window_start"), F.col("rank").cast("int"),
         "tag", F.col("n").cast("bigint"), F.col("distinct_tags").cast("bigint"),
     )
 
 
-def run_distinct_tags(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType,
+def run_distinct_tags(stream: DataFrame, state_dir: str,
                       slide: str = "2 seconds", lateness: str | None = None) -> None:
     """Tags seen per pane (the stream state); distinct counts per window are estimated on read."""
-    tagged = counters.tags(_stream(spark, source_dir, schema, "ts", lateness))
-    run_updates(counters.window_counts(tagged, "tag", slide).drop("window_end"), state_dir)
+    tagged = counters.tags(_watermark(stream, "ts", lateness))
+    _run_windows(counters.window_counts(tagged, "tag", slide).drop("window_end"), state_dir, "tag")
 
 
 def distinct_tags_result(spark: SparkSession, state_dir: str, length_seconds: int = 60,
@@ -210,9 +226,9 @@ def distinct_tags_result(spark: SparkSession, state_dir: str, length_seconds: in
 # ---------------------------------------------------------------- page views
 
 
-def run_parse_pageviews(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType) -> None:
+def run_parse_pageviews(stream: DataFrame, state_dir: str) -> None:
     """Parse each micro-batch; valid views and quarantined lines go to sibling folders."""
-    lines = read_parquet_stream(spark, source_dir, schema)
+    lines = stream
 
     def write(batch: DataFrame, folder: str) -> None:
         batch.write.mode("overwrite").partitionBy("ok").parquet(folder)
@@ -232,21 +248,27 @@ def pageviews_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
     return parsed.where(rejected).select("recv_ts", "line", BATCH_COL)
 
 
-def run_error_rate(spark: SparkSession, source_dir: str, state_dir: str, schema: StructType,
+def run_error_rate(stream: DataFrame, state_dir: str,
                    slide: str = "2 seconds", lateness: str | None = None) -> None:
     """Views and errors per (pane, zip code); sliding windows are rolled up on read."""
-    lines = _stream(spark, source_dir, schema, "recv_ts", lateness)
+    lines = _watermark(stream, "recv_ts", lateness)
     views = counters.parse_pageviews(lines).where(F.col("ok"))
-    run_updates(counters.error_counts(views, slide, slide), state_dir)
+    _run_windows(counters.error_counts(views, slide, slide), state_dir, "zip_code")
 
 
 def error_rate_result(spark: SparkSession, state_dir: str, length_seconds: int = 30, slide_seconds: int = 2,
                       alert_above: float = 0.05) -> DataFrame:
-    panes = latest_rows(spark, state_dir, ["window_start", "zip_code"], ["views", "errors"],
-                        "window_start timestamp, zip_code int, views bigint, errors bigint")
-    spread = panes.select(F.explode(window_starts("window_start", length_seconds, slide_seconds)).alias("start"),
-                          "zip_code", "views", "errors")
-    counts = spread.groupBy("start", "zip_code").agg(
-        F.sum("views").cast("bigint").alias("views"), F.sum("errors").cast("bigint").alias("errors")
-    )
+    panes = current_rows(spark, state_dir, "window_start timestamp, zip_code int, views bigint, errors bigint")
+    counts = sliding_sums(panes, "zip_code", ["views", "errors"], length_seconds, slide_seconds)
     return counters.with_error_rate(counts.withColumnRenamed("start", "window_start"), alert_above)
+
+
+def run_view_sessions(stream: DataFrame, state_dir: str, lateness: str | None = None) -> None:
+    """Visits of each user and day, kept up to date with every batch of page-view lines."""
+    views = counters.parse_pageviews(_watermark(stream, "recv_ts", lateness)).where(F.col("ok"))
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)) + USER_BUCKETS * F.unix_date("day")
+    run_updates(visits.daily_visits(views, lateness is not None), state_dir, ["user_id", "day"], bucket)
+
+
+def view_sessions_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    return visits.whole_visits(current_rows(spark, state_dir, visits.VISITS_OF_DAY))

@@ -1,23 +1,23 @@
 """Running counters as restartable Structured Streaming queries.
 
-A counter's state lives in ``<state_dir>/checkpoint``. Aggregating counters run in update
-mode and hand each micro-batch to ``foreachBatch``, which overwrites the folder of that batch
-id (``<state_dir>/output/batch_id=N``): a batch replayed after a failure or restart replaces
-its earlier output instead of adding to it. Every emitted row carries the full running count
-of its key, so the current result is the row of the latest batch per key.
+A counter's state lives in ``<state_dir>/checkpoint``. Aggregating counters run in update mode: every batch brings the
+full running count of each key that changed, and replaces the key's row in a table that holds each key once
+(``<state_dir>/output``). Reading the result costs the same after one batch as after a million.
 
-Stateless outputs use the file sink, whose metadata log makes each batch land exactly once.
+Stateless outputs use the file sink, whose metadata log makes each batch land exactly once, or a folder for each batch,
+which a replay writes anew.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fathom.streaming.keyed_table import KeyedTable, read_keyed_table
+
 BATCH_COL = "batch_id"
 
 
@@ -38,18 +38,15 @@ def read_parquet_stream(spark: SparkSession, source_dir: str, schema: StructType
     return reader.parquet(source_dir)
 
 
-def run_updates(result: DataFrame, state_dir: str, available_now: bool = True) -> None:
-    """Run an aggregating query in update mode until the available input is processed."""
-    out = output_dir(state_dir)
+def time_bucket(ts: str, seconds: int = 3600) -> Column:
+    """Buckets of a table whose keys begin with a time, so that a batch rewrites only the hours it has rows of."""
+    return F.floor(F.unix_seconds(ts) / seconds)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/{BATCH_COL}={batch_id}")
 
-    writer = (
-        result.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir(state_dir))
-    )
+def run_updates(result: DataFrame, state_dir: str, keys: list[str], bucket: Column, available_now: bool = True) -> None:
+    """Run an aggregating query in update mode; each batch replaces the rows of its ``keys`` in the output table."""
+    table = KeyedTable(result.sparkSession, output_dir(state_dir), keys, bucket)
+    writer = result.writeStream.outputMode("update").foreachBatch(table.merge).option("checkpointLocation", checkpoint_dir(state_dir))
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     query.awaitTermination()
 
@@ -83,14 +80,6 @@ def run_file_sink(result: DataFrame, state_dir: str, partition_by: list[str] | N
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def latest_rows(spark: SparkSession, state_dir: str, keys: list[str], values: list[str],
-                schema: str) -> DataFrame:
-    """Current result of an update-mode counter: per key, the row of the latest batch."""
-    try:
-        emitted = spark.read.parquet(output_dir(state_dir))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)  # no batch has been written yet
-    newest = emitted.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def current_rows(spark: SparkSession, state_dir: str, schema: str) -> DataFrame:
+    """The rows that ``run_updates`` keeps, one for each key."""
+    return read_keyed_table(spark, output_dir(state_dir), schema)

@@ -2,13 +2,16 @@
 restart between two landings neither loses nor repeats a batch."""
 
 import datetime as dt
+import random
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from fathom.session import checkpoint_root
-from fathom.streaming import counters, jobs
+from fathom.streaming import counters, jobs, keyed_table
+from fathom.streaming.keyed_table import KeyedTable, read_keyed_table
+from fathom.streaming.runner import read_parquet_stream
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -31,10 +34,10 @@ def test_event_counts_survive_a_restart(spark, dirs):
     second = [(_ts(1.0), "h", b"WARN late"), (_ts(4.0), "h", b"x"), (_ts(4.0), "h", b"x")]
     struct = spark.createDataFrame(first, schema).schema
     spark.createDataFrame(first, schema).write.mode("append").parquet(source)
-    jobs.run_event_count(spark, source, state, struct)
+    jobs.run_event_count(read_parquet_stream(spark, source, struct), state)
     spark.createDataFrame(second, schema).write.mode("append").parquet(source)
-    jobs.run_event_count(spark, source, state, struct)
-    jobs.run_event_count(spark, source, state, struct)
+    jobs.run_event_count(read_parquet_stream(spark, source, struct), state)
+    jobs.run_event_count(read_parquet_stream(spark, source, struct), state)
     got = {r["window_start"]: r["n"] for r in jobs.event_count_result(spark, state).collect()}
     assert got == {_ts(0): 3, _ts(2): 1, _ts(4): 2}
 
@@ -50,9 +53,9 @@ def test_file_word_counts_are_per_batch_and_case_sensitive(spark, dirs):
     ]
     df = spark.createDataFrame(rows, schema)
     df.where(F.col("file_name") == "a").write.parquet(source)
-    jobs.run_file_wordcount(spark, source, state, df.schema)
+    jobs.run_file_wordcount(read_parquet_stream(spark, source, df.schema), state)
     df.where(F.col("file_name") == "b").write.mode("append").parquet(source)
-    jobs.run_file_wordcount(spark, source, state, df.schema)
+    jobs.run_file_wordcount(read_parquet_stream(spark, source, df.schema), state)
     got = {(r["batch_start"], r["word"]): r["n"] for r in jobs.file_wordcount_result(spark, state).collect()}
     assert got == {
         (_ts(0), "One"): 2, (_ts(0), "Two"): 2, (_ts(0), "Three"): 1,
@@ -73,7 +76,7 @@ def test_pageview_parsing_matches_batch(spark, dirs):
     ]
     df = spark.createDataFrame(lines, "recv_ts timestamp, line string")
     df.write.parquet(source)
-    jobs.run_parse_pageviews(spark, source, state, df.schema)
+    jobs.run_parse_pageviews(read_parquet_stream(spark, source, df.schema), state)
     got = sorted(tuple(r) for r in jobs.pageviews_result(spark, state).collect())
     want = sorted(tuple(r) for r in counters.parse_pageviews(df).where("ok").select(
         "recv_ts", "url", "status", "zip_code", "user_id").collect())
@@ -92,8 +95,77 @@ def test_broker_landing_drops_redeliveries_and_flags_bad_utf8(spark, dirs):
     ]
     df = spark.createDataFrame(rows, schema)
     df.limit(2).write.parquet(source)
-    jobs.run_broker_landing(spark, source, state, df.schema)
+    jobs.run_broker_landing(read_parquet_stream(spark, source, df.schema), state)
     df.write.mode("append").parquet(source)
-    jobs.run_broker_landing(spark, source, state, df.schema)
+    jobs.run_broker_landing(read_parquet_stream(spark, source, df.schema), state)
     got = {r["offset"]: (r["value_text"], r["value_ok"]) for r in jobs.broker_landing_result(spark, state).collect()}
     assert got == {1: ("hello world", True), 2: (None, True), 3: (None, False)}
+
+
+def _visits(views):
+    """Visits by walking through each user's views in order."""
+    out = []
+    for user in {u for u, *_ in views}:
+        last = None
+        for _, at, url, status in sorted((v for v in views if v[0] == user), key=lambda v: v[1]):
+            if last is None or at - last >= 1800:
+                out.append([user, at, at, 0, set(), 0])
+            visit, last = out[-1], at
+            visit[2], visit[3], visit[5] = at, visit[3] + 1, visit[5] + (status != 200)
+            visit[4].add(url)
+    return sorted((u, _ts(a), _ts(b), n, len(urls), bad) for u, a, b, n, urls, bad in out)
+
+
+@pytest.mark.parametrize("lateness", [None, "3 days"])
+def test_late_views_join_visits_across_midnight_and_restarts(spark, dirs, lateness):
+    source, state = dirs
+    rng = random.Random(5)
+    views = [(rng.randrange(12), rng.randrange(200_000), f"p{rng.randrange(5)}", rng.choice([200, 200, 404])) for _ in range(400)]
+    views += [(20, 1799 * i, "p", 200) for i in range(120)]  # one visit over three days
+    views += [(21, 0, "a", 200), (21, 3599, "b", 500), (21, 1800, "c", 200), (22, 0, "a", 200), (22, 1800, "a", 200)]
+    rng.shuffle(views)
+    lines = [(_ts(at), f"{url}\t{status}\t1234\t{user}") for user, at, url, status in views] + [(_ts(0), "no view"), (_ts(0), "")]
+    schema = "recv_ts timestamp, line string"
+    for part in (lines[:200], lines[200:], [(_ts(1), "none")]):
+        df = spark.createDataFrame(part, schema)
+        df.write.mode("append").parquet(source)
+        jobs.run_view_sessions(read_parquet_stream(spark, source, df.schema), state, lateness)
+    got = jobs.view_sessions_result(spark, state).collect()
+    assert sorted(map(tuple, got)) == _visits(views)
+
+
+def test_a_keyed_table_holds_each_key_once_and_ignores_replays(spark, dirs):
+    _, root = dirs
+    schema = "k string, n long"
+
+    def batch(rows, number, table):
+        table.merge(spark.createDataFrame(rows, schema), number)
+        return sorted(map(tuple, read_keyed_table(spark, root, schema).collect()), key=str)
+
+    new = lambda: KeyedTable(spark, root, ["k"], F.length("k") % 2)
+    table = new()
+    assert read_keyed_table(spark, root, schema).count() == 0
+    assert batch([("a", 1), ("bb", 1), (None, 1)], 0, table) == [("a", 1), ("bb", 1), (None, 1)]
+    assert batch([("a", 2), ("ccc", 1), (None, 5)], 1, table) == [("a", 2), ("bb", 1), ("ccc", 1), (None, 5)]
+    table = new()
+    # The same batch again, as after a failure between its version and the stream's own log.
+    assert batch([("a", 2), ("ccc", 1), (None, 5)], 1, table) == [("a", 2), ("bb", 1), ("ccc", 1), (None, 5)]
+    for number in range(2, 7):
+        batch([("a", number)], number, table)
+    assert batch([], 7, table) == [("a", 6), ("bb", 1), ("ccc", 1), (None, 5)]
+    # Replaced versions are removed by the run that made them, those of an earlier run stay.
+    assert sorted(keyed_table._Files(spark, root).names("versions")) == ["0", "1", "6", "7"]
+
+
+@pytest.mark.parametrize("length", [2, 6, 40])
+def test_sliding_sums_equal_a_sum_for_every_window(spark, length):
+    rng = random.Random(length)
+    panes = [(_ts(2 * rng.randrange(60)), rng.choice("ab"), rng.randint(1, 5), rng.randint(0, 1)) for _ in range(50)]
+    df = spark.createDataFrame(panes, "window_start timestamp, k string, n long, bad long")
+    want = {}
+    for at, k, n, bad in panes:
+        for i in range(length // 2):
+            total = want.setdefault((at - dt.timedelta(seconds=2 * i), k), [0, 0])
+            total[0], total[1] = total[0] + n, total[1] + bad
+    got = jobs.sliding_sums(df, "k", ["n", "bad"], length, 2).collect()
+    assert {(r["start"], r["k"]): [r["n"], r["bad"]] for r in got} == want and len(got) == len(want)
