@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.operators import metrics, prepare, scale, split, text_features
+from fathom.operators.column_stats import sparse_column_stats
 from fathom.operators.pca import fit_pca
 from fathom.plans import inputs
 from fathom.session import read_table
@@ -109,32 +110,9 @@ def global_aggregates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Per feature of the sparse rows: mean, sample variance and non-zero count.
-
-    Rows are exploded to their non-zero entries only; absent entries contribute zeros, which
-    are added back analytically from the row count, so the work is proportional to the stored
-    entries rather than to n x d.
-    """
+    """Per feature of the sparse rows: mean, sample variance and non-zero count."""
     rows = inputs.sparse(spark, root)
-    n_rows = rows.count()
-    entries = rows.select(F.explode(F.arrays_zip("indices", "values")).alias("e")).select(
-        F.col("e.indices").alias("feature_idx"), F.col("e.values").alias("v")
-    )
-    sums = entries.groupBy("feature_idx").agg(
-        F.sum("v").alias("s1"), F.sum(F.col("v") * F.col("v")).alias("s2"), F.count_if(F.col("v") != 0).alias("nnz")
-    )
-    all_idx = spark.range(inputs.SPARSE_D).select(F.col("id").cast("int").alias("feature_idx"))
-    joined = all_idx.join(F.broadcast(sums), "feature_idx", "left").withColumn("n", F.lit(n_rows))
-    s1 = F.coalesce("s1", F.lit(0.0))
-    s2 = F.coalesce("s2", F.lit(0.0))
-    n = F.col("n")
-    mean = F.when(n > 0, s1 / n)
-    var = F.when(n > 1, F.greatest(F.lit(0.0), (s2 - s1 * s1 / n) / (n - 1)))
-    return joined.select(
-        "feature_idx", mean.alias("mean"), var.alias("variance"), F.coalesce("nnz", F.lit(0)).cast("bigint").alias("num_nonzeros")
-    )
-
-
+    return sparse_column_stats(rows, "indices", "values", inputs.SPARSE_D)
 
 
 # ---------------------------------------------------------------- SQL restatements (DuckDB)

@@ -26,8 +26,6 @@ from fathom.streaming.runner import (
 
 #: Parts in which the tags of one window are ranked.
 PARTS = 16
-#: Buckets of the stored visits.
-USER_BUCKETS = 64
 WORD_SCHEMA = "window_start timestamp, word string, n bigint"
 
 
@@ -266,8 +264,7 @@ def error_rate_result(spark: SparkSession, state_dir: str, length_seconds: int =
 def run_view_sessions(stream: DataFrame, state_dir: str, lateness: str | None = None) -> None:
     """Visits of each user and day, kept up to date with every batch of page-view lines."""
     views = counters.parse_pageviews(_watermark(stream, "recv_ts", lateness)).where(F.col("ok"))
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)) + USER_BUCKETS * F.unix_date("day")
-    run_updates(visits.daily_visits(views, lateness is not None), state_dir, ["user_id", "day"], bucket)
+    run_updates(visits.daily_visits(views, lateness is not None), state_dir, ["user_id", "day"], F.unix_date("day"))
 
 
 def view_sessions_result(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 GAP_SECONDS = 30 * 60
-VISIT = "first long, last long, views long, errors long, urls array<string>"
-VISITS_OF_DAY = "user_id long, day date, visits array<struct<first:long,last:long,views:long,errors:long,urls:array<string>>>"
+_VISITS = "visits array<struct<first:long,last:long,views:long,errors:long,urls:array<string>>>"
+VISITS_OF_DAY = f"user_id long, day date, {_VISITS}"
 
 #: First and last view in microseconds, views, errors and different urls.
 Visit = tuple[int, int, int, int, set[str]]
@@ -44,13 +44,13 @@ class DailyVisits(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.visits = handle.getListState("visits", VISIT)
+        self.visits = handle.getValueState("visits", _VISITS)  # one value is one exchange with Spark, a list takes more
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        known = [(*v[:4], set(v[4])) for v in self.visits.get()]
+        known = [(*v[:4], set(v[4])) for v in self.visits.get()[0]] if self.visits.exists() else []
         new = [(t, t, 1, int(status != 200), {url}) for pdf in rows for t, status, url in zip(pdf["at"].tolist(), pdf["status"].tolist(), pdf["url"].tolist())]
         visits = [(*v[:4], sorted(v[4])) for v in join_visits(known + new)]
-        self.visits.put(visits)
+        self.visits.update((visits,))
         user, day = key
         if self.timed and not known:
             end = pd.Timestamp(day, tz="UTC") + pd.Timedelta(days=1)

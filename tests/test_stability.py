@@ -1,12 +1,15 @@
 """Results that must not depend on how rows are partitioned, and errors that must not pass as empty data."""
 
+import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from fathom.operators import linear, metrics, scale
+from fathom.operators.column_stats import sparse_column_stats
 from fathom.streaming import counters, runner
+from fathom.streaming.keyed_table import KeyedTable
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 7, 15, 23, 33])
@@ -38,12 +41,14 @@ def test_page_view_numbers_end_with_the_field(spark):
 
 def test_only_a_missing_output_is_empty(spark, tmp_path):
     schema = "word string, n long"
-    assert runner.latest_rows(spark, str(tmp_path / "new"), ["word"], ["n"], schema).count() == 0
-    damaged = tmp_path / "old" / "output" / "batch_id=0"
-    damaged.mkdir(parents=True)
-    (damaged / "part-0.parquet").write_text("not a parquet file")  # deliberately damaged for the test
+    assert runner.current_rows(spark, str(tmp_path / "new"), schema).count() == 0
+    state = str(tmp_path / "old")
+    table = KeyedTable(spark, runner.output_dir(state), ["word"], F.lit(0))
+    table.merge(spark.createDataFrame([("a", 1)], schema), 0)
+    for part in (tmp_path / "old" / "output" / "rows").rglob("*.parquet"):
+        part.write_text("not a parquet file")  # deliberately damaged for the test
     with pytest.raises((PySparkException, Py4JJavaError)):
-        runner.latest_rows(spark, str(tmp_path / "old"), ["word"], ["n"], schema).count()
+        runner.current_rows(spark, state, schema).collect()
 
 
 def test_a_fit_that_stops_early_says_so(spark):
@@ -51,3 +56,20 @@ def test_a_fit_that_stops_early_says_so(spark):
     with pytest.warns(linear.NotConverged):
         assert linear.lasso(rows, 2, 1e-4, max_sweeps=2).info["converged"] is False
     assert linear.lasso(rows, 2, 1e-4).info["converged"] is True
+
+
+def test_variance_of_sparse_columns_far_from_zero(spark):
+    rng = np.random.default_rng(3)
+    dense = np.zeros((500, 4))
+    dense[:, 0] = 1e9 + rng.normal(size=500)  # never absent
+    dense[::3, 1] = 1e6 + rng.normal(size=167)
+    dense[7, 2] = 5
+    rows = [([i for i in range(4) if r[i]], [float(x) for x in r if x]) for r in dense]
+    for parts in (1, 6):
+        df = spark.createDataFrame(rows, "indices array<int>, values array<double>").repartition(parts)
+        got = sparse_column_stats(df, "indices", "values", 4).orderBy("feature_idx").toPandas()
+        assert np.allclose(got["mean"], dense.mean(axis=0), rtol=1e-12)
+        assert np.allclose(got["variance"], dense.var(axis=0, ddof=1), rtol=1e-6)
+        assert got["num_nonzeros"].tolist() == [500, 167, 1, 0]
+    none = sparse_column_stats(df.limit(0), "indices", "values", 2).collect()
+    assert [tuple(r) for r in none] == [(0, None, None, 0), (1, None, None, 0)]
