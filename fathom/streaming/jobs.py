@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fathom.session import disk_state
 from fathom.streaming import counters, visits
 from fathom.streaming.runner import (
     BATCH_COL,
@@ -264,7 +265,8 @@ def error_rate_result(spark: SparkSession, state_dir: str, length_seconds: int =
 def run_view_sessions(stream: DataFrame, state_dir: str, lateness: str | None = None) -> None:
     """Visits of each user and day, kept up to date with every batch of page-view lines."""
     views = counters.parse_pageviews(_watermark(stream, "recv_ts", lateness)).where(F.col("ok"))
-    run_updates(visits.daily_visits(views, lateness is not None), state_dir, ["user_id", "day"], F.unix_date("day"))
+    with disk_state(stream.sparkSession):
+        run_updates(visits.daily_visits(views, lateness is not None), state_dir, ["user_id", "day"], F.unix_date("day"))
 
 
 def view_sessions_result(spark: SparkSession, state_dir: str) -> DataFrame:
