@@ -31,7 +31,8 @@ class NotConverged(UserWarning):
     """A fit stopped at its limit of steps; ``info["converged"]`` of the model is False as well."""
 
 
-def _converged(done: bool, what: str) -> bool:
+def converged_or_warn(done: bool, what: str) -> bool:
+    """``done`` as it is, after a warning if the fit stopped early."""
     if not done:
         warnings.warn(f"{what} stopped at its limit of steps before it converged", NotConverged, stacklevel=3)
     return bool(done)
@@ -71,7 +72,7 @@ def lasso(train: DataFrame, d: int, alpha: float, features: str = "features", la
         if done:
             break
     b = mom.mean_y - mom.mean_x @ w
-    info = {"n": mom.n, "converged": _converged(done, "lasso")}
+    info = {"n": mom.n, "converged": converged_or_warn(done, "lasso")}
     return LinearModel(weights=w, intercept=float(b), has_intercept=True, info=info)
 
 
@@ -89,7 +90,7 @@ def logistic(train: DataFrame, d: int, reg: float, l1: bool, intercept: bool,
         weights=np.array(model.coefficients.toArray()), intercept=float(model.intercept), has_intercept=intercept,
         info={
             "iterations": model.summary.totalIterations,
-            "converged": _converged(model.summary.totalIterations < max_iter, "logistic regression"),
+            "converged": converged_or_warn(model.summary.totalIterations < max_iter, "logistic regression"),
         },
     )
 
@@ -241,7 +242,7 @@ def hinge_l2_many(rows: DataFrame, d: int, lam: float, tasks: list[HingeTask],
                 solvers[i].feed(f, g, h)
         return [
             LinearModel(weights=sv.theta[:d], intercept=float(sv.theta[d]), has_intercept=True,
-                        info={"converged": _converged(sv.converged, "hinge-loss fit")})
+                        info={"converged": converged_or_warn(sv.converged, "hinge-loss fit")})
             for sv in solvers
         ]
     finally:

@@ -7,14 +7,18 @@ root. Held-out metrics are computed by one aggregate over the scored test rows.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.operators import cluster, gradient, linear, metrics, scale, split
+from fathom.operators.kmeans_summary import fit_kmeans_once
+from fathom.operators.logistic_grid import LogisticTask, fit_logistic_together
 from fathom.operators.pca import fit_pca
 from fathom.operators.prepare import assemble_features, binarize_label
 from fathom.operators.scale import fit_unit_std
+from fathom.operators.wide_pca import fit_wide_pca, project_wide
 from fathom.plans import inputs, models
 from fathom.session import read_table, scratch_dir
 from fathom.sources.datasets import conversion_typed, song_typed, wine_typed
@@ -235,6 +239,13 @@ def kmeans_cost(spark: SparkSession, root: str) -> DataFrame:
     return cluster.kmeans_cost(rows.where(F.col("split") == "test"), centres)
 
 
+def kmeans_one_read(spark: SparkSession, root: str) -> DataFrame:
+    """Like ``kmeans_cost``, with centres from a weighted summary that takes one read of the train rows."""
+    rows = inputs.split_rows(_normalised_sparse(spark, root))
+    centres = fit_kmeans_once(rows.where(F.col("split") == "train"))
+    return cluster.kmeans_cost(rows.where(F.col("split") == "test"), centres)
+
+
 def kmeans_clustering_job(spark: SparkSession, root: str) -> DataFrame:
     """Profile, scale (train deviation), split, normalise, 5-means on train, held-out cost.
 
@@ -334,7 +345,6 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
 def _text_pipeline(num_features: int = 25, reg: float = 0.01, max_iter: int = 10):
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF, Tokenizer
 
     tok = Tokenizer(inputCol="text", outputCol="words")
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features)
@@ -353,33 +363,64 @@ def text_logreg_fit(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature_idx int, weight double")
 
 
+GRID_BUCKETS = (25, 50)
+GRID_REGS = (0.1, 0.01)
+
+
 def text_cv_grid_search(spark: SparkSession, root: str) -> DataFrame:
     """2-fold cross-validated AUC over buckets {25, 50} x reg {0.1, 0.01}; refit the best on all rows.
 
-    Folds come from the seeded key hash (u(11) < 0.5), so they do not depend on partitioning.
-    Rows ``(num_features, reg_param, mean_auc, best, train_error)``; ``train_error`` (share of
-    training rows misclassified by the refitted model) is set on the best row.
+    Models of all grid points and folds, and the refits, are fitted together: each pass over the
+    hashed documents serves all of them. Folds come from the seeded key hash (u(11) < 0.5), so
+    they do not depend on partitioning. Rows ``(num_features, reg_param, mean_auc, best, train_error)``;
+    ``train_error`` (share of training rows misclassified by the refitted model) is set on the best row.
     """
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-
-    docs = _documents(spark, root).withColumn(
-        "fold", F.when(seeded_unit(F.col("id"), 11) < 0.5, 0).otherwise(1)
-    )
-    pipeline, tf, lr = _text_pipeline()
-    grid = ParamGridBuilder().addGrid(tf.numFeatures, [25, 50]).addGrid(lr.regParam, [0.1, 0.01]).build()
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC")
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=2,
-                        foldCol="fold")
-    model = cv.fit(docs)
-    best = int(max(range(len(grid)), key=lambda i: model.avgMetrics[i]))
-    scored = model.bestModel.transform(docs)
-    err = scored.agg(F.avg((F.col("prediction") != F.col("label")).cast("double")).alias("e")).first()["e"]
-    rows = []
-    for i, pm in enumerate(grid):
-        nf = int(pm[tf.numFeatures])
-        reg = float(pm[lr.regParam])
-        rows.append((nf, reg, float(model.avgMetrics[i]), i == best, float(err) if i == best else None))
-    schema = "num_features int, reg_param double, mean_auc double, best boolean, train_error double"
-    return spark.createDataFrame(rows, schema)
+    docs = _documents(spark, root).withColumn("fold", F.when(seeded_unit(F.col("id"), 11) < 0.5, 0).otherwise(1))
+    rows = Tokenizer(inputCol="text", outputCol="words").transform(docs)
+    for n in GRID_BUCKETS:
+        rows = HashingTF(inputCol="words", outputCol=f"tf{n}", numFeatures=n).transform(rows)
+        rows = rows.withColumn(f"tf{n}", vector_to_array(f"tf{n}"))
+    widths = {f"tf{n}": n for n in GRID_BUCKETS}
+    points = [(n, reg) for n in GRID_BUCKETS for reg in GRID_REGS]
+    tasks = [LogisticTask(f"tf{n}", reg, without) for n, reg in points for without in (0, 1, None)]
+    rows = rows.select("id", F.col("label").alias("y"), "fold", *widths).persist()
+    try:
+        fitted = dict(zip(tasks, fit_logistic_together(rows, tasks, widths)))
+        held_out = [
+            F.struct(F.concat(F.lit(f"{i}-"), F.col("fold")).alias("run_id"),
+                     F.when(F.col("fold") == 0, fitted[LogisticTask(f"tf{n}", reg, 0)].margin(f"tf{n}"))
+                     .otherwise(fitted[LogisticTask(f"tf{n}", reg, 1)].margin(f"tf{n}")).alias("score"))
+            for i, (n, reg) in enumerate(points)
+        ]
+        scored = rows.select(F.col("id").alias("row_id"), F.lit("binary").alias("task"), F.col("y").alias("label"), F.inline(F.array(*held_out)))
+        aucs = {r["run_id"]: r["auc"] for r in metrics.roc_auc(scored.withColumn("prediction", F.lit(0.0))).collect()}
+        means = [None if None in (pair := [aucs.get(f"{i}-{fold}") for fold in (0, 1)]) else sum(pair) / 2 for i in range(len(points))]
+        best = max(range(len(points)), key=lambda i: -1.0 if means[i] is None else means[i])
+        n, reg = points[best]
+        wrong = fitted[LogisticTask(f"tf{n}", reg, None)].predict_class(f"tf{n}") != F.col("y")
+        error = rows.agg(F.avg(wrong.cast("double"))).first()[0]
+    finally:
+        rows.unpersist()
+    report = [(n, reg, means[i], i == best, error if i == best else None) for i, (n, reg) in enumerate(points)]
+    return spark.createDataFrame(report, "num_features int, reg_param double, mean_auc double, best boolean, train_error double")
+
+
+WORD_BUCKETS = 2**17
+
+
+def document_components(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """Each document's coordinates along the ``k`` main axes of word use: ``(doc_id, coordinates)``.
+
+    Words are lower-cased, hashed into 2^17 features and counted as shares of their document.
+    Documents with similar words lie close together. A null or empty text has coordinates of 0.
+    """
+    words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda w: w != "")
+    rows = read_table(spark, root, "documents").select(
+        "doc_id", F.transform(words, lambda w: F.pmod(F.hash(w), F.lit(WORD_BUCKETS))).alias("indices"))
+    share = 1.0 / F.greatest(F.size("indices"), F.lit(1))
+    rows = rows.withColumn("values", F.transform("indices", lambda _: share)).persist()
+    try:
+        pcs = fit_wide_pca(rows, WORD_BUCKETS, k, tol=1e-4)
+    finally:
+        rows.unpersist()
+    return project_wide(rows, "doc_id", pcs)
