@@ -7,8 +7,8 @@
 * Logistic regression uses ``pyspark.ml.classification.LogisticRegression`` (L-BFGS / OWL-QN,
   one distributed gradient pass per iteration), with the penalty converted to its scaling.
 * The L2 hinge loss is not differentiable; it is solved by damped Newton steps on a smoothed
-  hinge whose smoothing width shrinks towards zero. Each step is one pass that folds the
-  gradient and the (d+1) x (d+1) Hessian of every task's rows with NumPy.
+  hinge whose smoothing width shrinks towards zero. Each pass folds the loss, gradient and
+  (d+1) x (d+1) Hessian of every task's rows with NumPy, for a few steps of different damping.
 """
 
 from __future__ import annotations
@@ -111,19 +111,27 @@ class HingeTask:
     factor: np.ndarray | None = None
 
 
+#: Dampings tried in each pass, as multiples of the last one that lowered the loss.
+DAMPINGS = (0.1, 1.0, 10.0)
+
+
 class _Damped:
-    """Levenberg-Marquardt steps on a smoothed hinge, driven one evaluation at a time."""
+    """Levenberg-Marquardt steps on a smoothed hinge, driven one pass at a time.
+
+    A pass costs a read of the rows, whereas one more point costs little within it. So each pass
+    tries steps of several dampings, and the best one counts. Only the last width is solved
+    exactly; at earlier ones a gain far below both the width's own error and the loss ends the search.
+    """
 
     def __init__(self, d: int, deltas, steps: int):
         self.theta = np.zeros(d + 1)
-        self.eye = np.eye(d + 1)
         self.deltas = list(deltas)
         self.level = 0
         self.steps = steps
         self.taken = 0
         self.fgh = None
-        self.cand = None
-        self.mu = 0.0
+        self.points = [self.theta]
+        self.dampings = [0.0]
         self.converged = True
 
     @property
@@ -134,67 +142,80 @@ class _Damped:
     def delta(self) -> float:
         return self.deltas[self.level]
 
-    def point(self) -> np.ndarray:
-        return self.theta if self.fgh is None else self.cand
-
     def _next_level(self) -> None:
         self.level += 1
         self.fgh = None
         self.taken = 0
-
-    def _propose(self) -> None:
-        f, g, h = self.fgh
-        step = np.linalg.solve(h + self.mu * self.eye, g)
-        small = float(g @ step) < 1e-22
+        self.points = [self.theta]
+
+    def _propose(self, mu: float) -> None:
+        _, g, h = self.fgh
+        values, vectors = np.linalg.eigh(h)
+        slopes = vectors.T @ g
+        self.dampings = [mu * factor for factor in DAMPINGS]
+        steps = [vectors @ (slopes / (np.maximum(values, 0.0) + m)) for m in self.dampings]
+        last = self.level == len(self.deltas) - 1
+        small = float(g @ steps[0]) < (1e-20 if last else 1e-5 * min(self.delta, self.fgh[0]))
         if small or self.taken >= self.steps:
-            self.converged = small
+            self.converged = small or not last
             self._next_level()
             return
-        self.cand = self.theta - step
+        self.points = [self.theta - step for step in steps]
         self.taken += 1
 
-    def feed(self, f: float, g: np.ndarray, h: np.ndarray) -> None:
+    def feed(self, found: list[tuple[float, np.ndarray, np.ndarray]]) -> None:
+        """Loss, gradient and Hessian at each of ``points``."""
+        best = min(range(len(found)), key=lambda i: found[i][0])
         if self.fgh is None:
-            self.fgh = (f, g, h)
-            self.mu = 1e-3 * (np.trace(h) / len(g) + 1e-12)
-        elif f < self.fgh[0]:
-            self.theta, self.fgh = self.cand, (f, g, h)
-            self.mu = max(self.mu / 10, 1e-15)
+            self.fgh = found[best]
+            self._propose(1e-3 * (np.trace(self.fgh[2]) / len(self.theta) + 1e-12))
+        elif found[best][0] < self.fgh[0]:
+            self.theta, self.fgh = self.points[best], found[best]
+            self._propose(max(self.dampings[best], 1e-15))
+        elif self.dampings[-1] > 1e12:
+            self._next_level()  # no step lowers the loss any more
         else:
-            self.mu *= 10
-            if self.mu > 1e12:
-                self.converged = True  # no step lowers the loss any more
-                self._next_level()
-                return
-        self._propose()
+            self._propose(self.dampings[-1] * 10 / DAMPINGS[0])
 
 
-def _hinge_fold_many(tasks: list[HingeTask], points: list[np.ndarray], deltas: list[float], d: int):
+def _hinge_fold_many(tasks: list[HingeTask], points: list[list[np.ndarray]], deltas: list[float], d: int):
+    """Per Arrow batch: loss, row count, gradient and Hessian of each task at each of its points."""
     p = d + 1
-    size = 2 + p + p * p
 
     def fold_batch(columns) -> np.ndarray:
         raw, y, grp = columns["x"], columns["y"], columns.get("g")
-        out = np.zeros(size * len(tasks))
-        for i, (task, theta, delta) in enumerate(zip(tasks, points, deltas)):
+        out = []
+        for task, thetas, delta in zip(tasks, points, deltas):
             keep = np.ones(len(raw), dtype=bool) if task.group is None else grp != task.group
             x = raw[keep]
             if task.shift is not None:
                 x = (x - task.shift) * task.factor
             xt = np.hstack([x, np.ones((len(x), 1))])
             s = np.where(y[keep] == task.positive, 1.0, -1.0)
-            z = 1.0 - s * (xt @ theta)
-            quad = (z > 0) & (z < delta)
-            lin = z >= delta
-            o = out[i * size : (i + 1) * size]
-            o[0] = (np.where(quad, z * z / (2 * delta), 0.0) + np.where(lin, z - delta / 2, 0.0)).sum()
-            o[1] = len(x)
-            o[2 : 2 + p] = -((np.where(quad, z / delta, 0.0) + lin) * s) @ xt
-            xq = xt[quad]
-            o[2 + p :] = ((xq.T @ xq) / delta).ravel()
-        return out
-
-    return fold_batch, size * len(tasks)
+            for theta in thetas:
+                z = 1.0 - s * (xt @ theta)
+                quad = (z > 0) & (z < delta)
+                lin = z >= delta
+                loss = (np.where(quad, z * z / (2 * delta), 0.0) + np.where(lin, z - delta / 2, 0.0)).sum()
+                xq = xt[quad]
+                out += [[loss, len(x)], -((np.where(quad, z / delta, 0.0) + lin) * s) @ xt, ((xq.T @ xq) / delta).ravel()]
+        return np.concatenate(out)
+
+    return fold_batch, (2 + p + p * p) * sum(len(thetas) for thetas in points)
+
+
+def _penalised(part: np.ndarray, theta: np.ndarray, delta: float, lam: float, l1: float):
+    """Mean loss with its penalties, gradient and Hessian at ``theta``, from the sums of a pass."""
+    p = len(theta)
+    n = max(part[1], 1.0)
+    w = np.append(theta[:-1], 0.0)
+    size = np.abs(w)
+    inner = size < delta
+    free = np.append(np.ones(p - 1), 0.0)
+    f = part[0] / n + lam / 2 * float(w @ w) + l1 * float(np.where(inner, size * size / (2 * delta), size - delta / 2).sum())
+    g = part[2 : 2 + p] / n + lam * w + l1 * np.clip(w / delta, -1.0, 1.0)
+    h = part[2 + p :].reshape(p, p) / n + np.diag(free * (lam + np.where(inner, l1 / delta, 0.0)))
+    return f, g, h
 
 
 def hinge_l2_many(rows: DataFrame, d: int, lam: float, tasks: list[HingeTask],
@@ -209,8 +230,6 @@ def hinge_l2_many(rows: DataFrame, d: int, lam: float, tasks: list[HingeTask],
     the smoothed objective, gradient and Hessian of every unfinished task, so k tasks cost the
     passes of the slowest one rather than k times as many.
     """
-    p = d + 1
-    size = 2 + p + p * p
     cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
     solvers = [_Damped(d, deltas, newton_steps) for _ in tasks]
     try:
@@ -219,27 +238,12 @@ def hinge_l2_many(rows: DataFrame, d: int, lam: float, tasks: list[HingeTask],
             if not active:
                 break
             fold_batch, total_size = _hinge_fold_many(
-                [tasks[i] for i in active], [solvers[i].point() for i in active], [solvers[i].delta for i in active], d
+                [tasks[i] for i in active], [solvers[i].points for i in active], [solvers[i].delta for i in active], d
             )
-            total = fold_rows(cached, fold_batch, total_size)
-            for j, i in enumerate(active):
-                part = total[j * size : (j + 1) * size]
-                n = max(part[1], 1.0)
-                theta = solvers[i].point()
-                w = theta.copy()
-                w[d] = 0.0
-                f = part[0] / n + lam / 2 * float(w @ w)
-                g = part[2 : 2 + p] / n + lam * w
-                h = part[2 + p :].reshape(p, p) / n
-                h[:d, :d] += lam * np.eye(d)
-                if l1 > 0:
-                    delta = solvers[i].delta
-                    a = np.abs(w[:d])
-                    inner = a < delta
-                    f += l1 * float(np.where(inner, a * a / (2 * delta), a - delta / 2).sum())
-                    g[:d] += l1 * np.clip(w[:d] / delta, -1.0, 1.0)
-                    h[:d, :d] += np.diag(np.where(inner, l1 / delta, 0.0))
-                solvers[i].feed(f, g, h)
+            parts = iter(fold_rows(cached, fold_batch, total_size).reshape(-1, 2 + (d + 1) + (d + 1) ** 2))
+            for i in active:
+                sv = solvers[i]
+                sv.feed([_penalised(next(parts), theta, sv.delta, lam, l1) for theta in sv.points])
         return [
             LinearModel(weights=sv.theta[:d], intercept=float(sv.theta[d]), has_intercept=True,
                         info={"converged": converged_or_warn(sv.converged, "hinge-loss fit")})
