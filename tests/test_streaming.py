@@ -169,3 +169,21 @@ def test_sliding_sums_equal_a_sum_for_every_window(spark, length):
             total[0], total[1] = total[0] + n, total[1] + bad
     got = jobs.sliding_sums(df, "k", ["n", "bad"], length, 2).collect()
     assert {(r["start"], r["k"]): [r["n"], r["bad"]] for r in got} == want and len(got) == len(want)
+
+
+def test_words_of_topics_with_a_prefix(spark, dirs):
+    source, state = dirs
+    # Made-up messages: only topics that start with "test", in this case, count.
+    rows = [
+        (_ts(0.1), "test", [b"a b", b"a"]),
+        (_ts(1.9), "test.two", [b"a"]),
+        (_ts(2.0), "testing", [b"b"]),
+        (_ts(0.5), "Test", [b"a"]),
+        (_ts(0.5), "my-test", [b"a"]),
+        (_ts(0.5), "test", []),
+    ]
+    df = spark.createDataFrame(rows, "ts timestamp, topic string, frames array<binary>")
+    df.write.parquet(source)
+    jobs.run_prefix_wordcount(read_parquet_stream(spark, source, df.schema), state)
+    got = {(r["window_start"], r["word"]): r["n"] for r in jobs.word_result(spark, state).collect()}
+    assert got == {(_ts(0), "a"): 3, (_ts(0), "b"): 1, (_ts(2), "b"): 1}
