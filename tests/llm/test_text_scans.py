@@ -203,6 +203,14 @@ def test_piece_counts_equal_greedy_longest_matches(make_prose, rng):
         assert counter.count(word) == greedy(word), word
 
 
+def test_piece_counts_of_a_table(documents, tmp_path):
+    # An invented vocabulary of three pieces.
+    (tmp_path / "pieces.json").write_text('{"added_tokens": [], "model": {"vocab": {"a": 0, "b": 1, "ab</w>": 2}}}')
+    counts = word_pieces.piece_counts(str(tmp_path / "pieces.json"))
+    rows = documents(enumerate(["ab AAB", None, "", "ab x"])).select("doc_id", counts("text").alias("c")).select("doc_id", "c.*").collect()
+    assert {tuple(r) for r in rows} == {(0, 3, 0), (1, 0, 0), (2, 0, 0), (3, 2, 1)}
+
+
 def test_ids_by_word_equal_the_tokenizer():
     encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     spaced = ["  a", "a  b ", "a \n b", "x\n\ny ", "foo　 bar  \t baz", "it's   ok 'll", "a<|endoftext|>b", "a  b", "\r\n \r\n", "“q” – x… 👩‍👧 hi"]
