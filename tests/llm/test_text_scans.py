@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fathom.llm import benchmark_overlap, license_texts, personal_data, rule_outliers, tokens, word_pieces
+from fathom.llm import benchmark_overlap, license_texts, personal_data, queries, rule_outliers, tokens, word_pieces
 from fathom.llm.words import chunks
 
 ODD = [None, "", " ", "\n\n", "a", "a a a a", "Ünïcödé 日本語 — ok", "x " * 3000, "9" * 3000, "." * 2000, "tab\tand\x0bfeed\x1c!"]
@@ -211,6 +211,12 @@ def test_piece_counts_of_a_table(documents, tmp_path):
     assert {tuple(r) for r in rows} == {(0, 3, 0), (1, 0, 0), (2, 0, 0), (3, 2, 1)}
 
 
+def test_word_piece_counts_of_stored_documents(spark, documents, tmp_path):
+    documents(enumerate(["one word", "one word one word", None, ""])).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: (r["n_pieces"], r["n_unknown"]) for r in queries.word_piece_counts(spark, str(tmp_path)).collect()}
+    assert found[0][0] >= 2 and found[1] == (2 * found[0][0], 0) and found[2] == found[3] == (0, 0)
+
+
 def test_ids_by_word_equal_the_tokenizer():
     encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     spaced = ["  a", "a  b ", "a \n b", "x\n\ny ", "foo　 bar  \t baz", "it's   ok 'll", "a<|endoftext|>b", "a  b", "\r\n \r\n", "“q” – x… 👩‍👧 hi"]
