@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathom.session import disk_state
 from fathom.streaming import counters, visits
 from fathom.streaming.runner import (
     BATCH_COL,
@@ -263,11 +262,15 @@ def error_rate_result(spark: SparkSession, state_dir: str, length_seconds: int =
 
 
 def run_view_sessions(stream: DataFrame, state_dir: str, lateness: str | None = None) -> None:
-    """Visits of each user and day, kept up to date with every batch of page-view lines."""
-    views = counters.parse_pageviews(_watermark(stream, "recv_ts", lateness)).where(F.col("ok"))
-    with disk_state(stream.sparkSession):
-        run_updates(visits.daily_visits(views, lateness is not None), state_dir, ["user_id", "day"], F.unix_date("day"))
+    """Visits of each user and day, kept up to date with every batch of page-view lines.
+
+    With ``lateness``, views that came in longer than that before the newest day are left out, so that old days
+    aren't written again.
+    """
+    views = counters.parse_pageviews(stream).where(F.col("ok"))
+    late = (lambda newest: F.timestamp_micros("first") < F.timestamp_seconds(F.lit(newest * visits.DAY_SECONDS)) - F.expr(f"INTERVAL '{lateness}'")) if lateness else None
+    run_updates(visits.single_views(views), state_dir, ["user_id", "day"], F.unix_date("day"), combine=visits.join_pages, late=late)
 
 
 def view_sessions_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    return visits.whole_visits(current_rows(spark, state_dir, visits.VISITS_OF_DAY))
+    return visits.whole_visits(current_rows(spark, state_dir, visits.PAGES))

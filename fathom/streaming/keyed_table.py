@@ -5,6 +5,9 @@ touches: their other rows and the new ones go to new folders, and then one small
 folder of every bucket. That file appears at once or not at all, so a reader sees a batch whole or not yet, and reading
 costs the same however many batches there were.
 
+A table may also combine what it holds with a batch instead of replacing it. It is then the whole state of its stream,
+which needs no other; a key may have several rows.
+
 A version carries the number of its batch. A batch that is replayed after a failure finds its number and changes
 nothing; a batch that failed before its version was written starts again in other folders.
 
@@ -16,13 +19,15 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
-#: Tasks, and files, of one bucket.
+#: Tasks, and files, of one bucket at least, and a batch's rows that call for one more.
 _PARTS = 4
+_PART_ROWS = 500_000
 
 
 class _Files:
@@ -61,34 +66,41 @@ class _Files:
 
 
 class KeyedTable:
-    """The table at ``root`` with one row for each value of ``keys``; ``bucket`` is a whole number made from them."""
+    """The table at ``root`` with one row for each value of ``keys``; ``bucket`` is a whole number made from them.
+
+    ``combine`` makes the new rows of the buckets that a batch touches from the old ones together with the batch's.
+    ``late`` gets the highest bucket so far and tells which rows of a batch come too late to count.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], bucket: Column):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], bucket: Column,
+                 combine: Callable[[DataFrame], DataFrame] | None = None, late: Callable[[int], Column] | None = None):
         self.spark, self.root, self.keys = spark, root, keys
         self.bucket = F.coalesce(bucket.cast("long"), F.lit(-1))
+        self.combine, self.late = combine, late
         self.files = _Files(spark, root)
         self.own: set[str] = set()
         self.replaced: list[str] = []
 
     def merge(self, changed: DataFrame, batch: int) -> None:
-        """Replace or add the rows ``changed``, which have different keys, as batch number ``batch``."""
+        """Replace, add or combine the rows ``changed`` as batch number ``batch``; to replace, their keys must differ."""
         number, folders = current_version(self.files)
         if number >= batch:
             return
+        if self.late and folders:
+            changed = changed.where(~self.late(max(map(int, folders))))
         changed = changed.withColumn(BUCKET, self.bucket).persist()
         try:
-            touched = [str(r[0]) for r in changed.select(BUCKET).distinct().collect()]
+            sizes = {str(r[0]): r[1] for r in changed.groupBy(BUCKET).count().collect()}
+            touched = list(sizes)
             before = [folders[b] for b in touched if b in folders]
             rows = changed
             if before:
                 old = self.spark.read.schema(changed.drop(BUCKET).schema).parquet(*(f"{self.root}/{f}" for f in before)).withColumn(BUCKET, self.bucket)
-                new = changed.select(*(F.col(k).alias(f"_new_{k}") for k in self.keys))
-                same = F.lit(True)
-                for k in self.keys:
-                    same &= F.col(k).eqNullSafe(F.col(f"_new_{k}"))
-                rows = old.join(new, same, "left_anti").unionByName(changed)
+                rows = (old if self.combine else self._without(old, changed)).unionByName(changed)
+            if self.combine:
+                rows = self.combine(rows.drop(BUCKET)).withColumn(BUCKET, self.bucket)
             folder = f"rows/{batch}-{uuid.uuid4().hex[:8]}"
-            part = F.pmod(F.xxhash64(*self.keys), F.lit(_PARTS))
+            part = F.pmod(F.xxhash64(*self.keys), F.lit(max(_PARTS, max(sizes.values(), default=0) // _PART_ROWS)))
             rows.repartition(BUCKET, part).write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}")
         finally:
             changed.unpersist()
@@ -99,6 +111,14 @@ class KeyedTable:
         self.replaced = [n for n in (*before, f"versions/{number}") if n in self.own]
         self.own = (self.own | {*made.values(), f"versions/{batch}"}) - {*self.replaced}
 
+    def _without(self, old: DataFrame, changed: DataFrame) -> DataFrame:
+        """Rows of ``old`` whose keys don't occur in ``changed``."""
+        new = changed.select(*(F.col(k).alias(f"_new_{k}") for k in self.keys))
+        same = F.lit(True)
+        for k in self.keys:
+            same &= F.col(k).eqNullSafe(F.col(f"_new_{k}"))
+        return old.join(new, same, "left_anti")
+
 
 def current_version(files: _Files) -> tuple[int, dict[str, str]]:
     """The number of the last batch, -1 if there is none, and the folder of each bucket."""

@@ -43,9 +43,13 @@ def time_bucket(ts: str, seconds: int = 3600) -> Column:
     return F.floor(F.unix_seconds(ts) / seconds)
 
 
-def run_updates(result: DataFrame, state_dir: str, keys: list[str], bucket: Column, available_now: bool = True) -> None:
-    """Run an aggregating query in update mode; each batch replaces the rows of its ``keys`` in the output table."""
-    table = KeyedTable(result.sparkSession, output_dir(state_dir), keys, bucket)
+def run_updates(result: DataFrame, state_dir: str, keys: list[str], bucket: Column, available_now: bool = True,
+                combine: Callable[[DataFrame], DataFrame] | None = None, late: Callable[[int], Column] | None = None) -> None:
+    """Run a query in update mode; each batch replaces the rows of its ``keys`` in the output table.
+
+    With ``combine``, the query needs no state of its own: each batch is combined with what the table holds.
+    """
+    table = KeyedTable(result.sparkSession, output_dir(state_dir), keys, bucket, combine, late)
     writer = result.writeStream.outputMode("update").foreachBatch(table.merge).option("checkpointLocation", checkpoint_dir(state_dir))
     query = writer.trigger(availableNow=True).start() if available_now else writer.start()
     query.awaitTermination()

@@ -1,89 +1,48 @@
 """Visits of users: page views that follow each other within half an hour.
 
-A view can arrive late and join two visits, so visits are state that every batch may change. The state is kept for
-each user and day, which bounds it and spreads a crawler's views over many keys. It holds the day's visits with their
-pages; visits that cross midnight are put together when the result is read, where only visits and no views are
-left.
+A view can arrive late and join two visits, so every batch may change what earlier ones found. What is kept are the pages
+of each visit, apart for each user and day, which spreads a crawler's views over many keys. A page has the times of its
+first and last view in the visit; these spans overlap or follow each other within the gap wherever the views do, so
+that new views, and days at midnight, are joined by looking at the spans alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 GAP_SECONDS = 30 * 60
-_VISITS = "visits array<struct<first:long,last:long,views:long,errors:long,urls:array<string>>>"
-VISITS_OF_DAY = f"user_id long, day date, {_VISITS}"
-
-#: First and last view in microseconds, views, errors and different urls.
-Visit = tuple[int, int, int, int, set[str]]
-
-
-def join_visits(parts: Iterable[Visit], gap: int = GAP_SECONDS * 1_000_000) -> list[Visit]:
-    """``parts`` in order, with those less than ``gap`` apart put together."""
-    out: list[Visit] = []
-    for first, last, views, errors, urls in sorted(parts, key=lambda v: v[:2]):
-        if out and first - out[-1][1] < gap:
-            a, b, n, bad, seen = out[-1]
-            seen |= urls
-            out[-1] = a, max(b, last), n + views, bad + errors, seen
-        else:
-            out.append((first, last, views, errors, set(urls)))
-    return out
-
+#: Pages of visits, with the first and last view in microseconds.
+PAGES = "user_id long, day date, url string, first long, last long, views long, errors long"
+DAY_SECONDS = 24 * 60 * 60
 
-class DailyVisits(StatefulProcessor):
-    """Visits of one user and day. With a watermark, a timer drops the state once no view of the day can come."""
 
-    def __init__(self, timed: bool):
-        self.timed = timed
+def single_views(views: DataFrame) -> DataFrame:
+    """Each of ``views`` (recv_ts, url, status, user_id) as a page of a visit of its own."""
+    at = F.unix_micros("recv_ts")
+    error = (F.col("status") != 200).cast("long")
+    return views.select("user_id", F.to_date("recv_ts").alias("day"), "url", at.alias("first"), at.alias("last"), F.lit(1).cast("long").alias("views"), error.alias("errors"))
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.visits = handle.getValueState("visits", _VISITS)  # one value is one exchange with Spark, a list takes more
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        known = [(*v[:4], set(v[4])) for v in self.visits.get()[0]] if self.visits.exists() else []
-        new = [(t, t, 1, int(status != 200), {url}) for pdf in rows for t, status, url in zip(pdf["at"].tolist(), pdf["status"].tolist(), pdf["url"].tolist())]
-        visits = [(*v[:4], sorted(v[4])) for v in join_visits(known + new)]
-        self.visits.update((visits,))
-        user, day = key
-        if self.timed and not known:
-            end = pd.Timestamp(day, tz="UTC") + pd.Timedelta(days=1)
-            self.handle.registerTimer(int(end.timestamp() * 1000))
-        fields = ("first", "last", "views", "errors", "urls")
-        yield pd.DataFrame({"user_id": [user], "day": [day], "visits": [[dict(zip(fields, v)) for v in visits]]})
+def _number_visits(pages: DataFrame, *keys: str) -> DataFrame:
+    """Add ``visit``, which counts the visits with the same ``keys`` in order of time."""
+    in_order = Window.partitionBy(*keys).orderBy("first")
+    before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first") - before >= GAP_SECONDS * 1_000_000, F.lit(True))
+    return pages.withColumn("starts", starts.cast("long")).withColumn("visit", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
 
-    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.visits.clear()
-        return iter(())
 
-    def close(self) -> None:
-        pass
+def _totals() -> list[Column]:
+    return [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("views").alias("views"), F.sum("errors").alias("errors")]
 
 
-def daily_visits(views: DataFrame, timed: bool = False) -> DataFrame:
-    """VISITS_OF_DAY for every user and day that gets new ``views`` (recv_ts, url, status, user_id), a stream."""
-    rows = views.select("user_id", F.to_date("recv_ts").alias("day"), F.unix_micros("recv_ts").alias("at"), "url", "status", *(["recv_ts"] if timed else []))
-    return rows.groupBy("user_id", "day").transformWithStateInPandas(
-        DailyVisits(timed), outputStructType=VISITS_OF_DAY, outputMode="Update", timeMode="EventTime" if timed else "None"
-    )
+def join_pages(pages: DataFrame) -> DataFrame:
+    """PAGES with one row for each page of a day's visit, from such rows of several batches."""
+    return _number_visits(pages, "user_id", "day").groupBy("user_id", "day", "visit", "url").agg(*_totals()).drop("visit")
 
 
-def whole_visits(daily: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+def whole_visits(pages: DataFrame) -> DataFrame:
     """One row for each visit, however many days it lasts: user_id, visit_start, visit_end, views, pages, errors."""
-    parts = daily.select("user_id", F.explode("visits").alias("v")).select("user_id", "v.*")
-    in_order = Window.partitionBy("user_id").orderBy("first")
-    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) >= gap_seconds * 1_000_000, F.lit(True))
-    parts = parts.withColumn("starts", starts.cast("long")).withColumn("visit", F.sum("starts").over(in_order))
-    # A long visit's pages are counted as rows of their own, its other numbers only in the first of them.
-    rows = parts.select("user_id", "visit", "first", "last", "views", "errors", F.posexplode("urls").alias("place", "url"))
-    once = lambda c: F.sum(F.when(F.col("place") == 0, F.col(c)).otherwise(0))
-    visits = rows.groupBy("user_id", "visit").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), once("views").alias("views"), F.countDistinct("url").alias("pages"), once("errors").alias("errors")
-    )
+    by_page = _number_visits(pages, "user_id").groupBy("user_id", "visit", "url").agg(*_totals())
+    visits = by_page.groupBy("user_id", "visit").agg(*_totals(), F.count("url").alias("pages"))
     return visits.select("user_id", F.timestamp_micros("first").alias("visit_start"), F.timestamp_micros("last").alias("visit_end"), "views", "pages", "errors")

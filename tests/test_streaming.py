@@ -2,6 +2,7 @@
 restart between two landings neither loses nor repeats a batch."""
 
 import datetime as dt
+import os
 import random
 import uuid
 
@@ -134,6 +135,26 @@ def test_late_views_join_visits_across_midnight_and_restarts(spark, dirs, latene
     assert sorted(map(tuple, got)) == _visits(views)
 
 
+def test_visits_of_many_users_need_no_python_for_each(spark, dirs):
+    source, state = dirs
+    rows = spark.range(20_000).select(F.timestamp_seconds(F.lit(1_772_409_600) + F.col("id") % 7).alias("recv_ts"), F.format_string("p\t404\t1234\t%d", "id").alias("line"))
+    rows.write.parquet(source)
+    jobs.run_view_sessions(read_parquet_stream(spark, source, rows.schema), state)
+    # State for each key would call Python once for each user, which takes milliseconds.
+    assert not os.path.exists(f"{state}/checkpoint/state")
+    total = jobs.view_sessions_result(spark, state).agg(F.count("user_id"), F.sum("views"), F.sum("pages"), F.sum("errors")).first()
+    assert tuple(total) == (20_000,) * 4
+
+
+def test_a_combining_table_ignores_replays_and_late_rows(spark, dirs):
+    _, root = dirs
+    add = lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    table = KeyedTable(spark, root, ["k"], F.col("k"), add, lambda newest: F.col("k") < newest - 5)
+    for number, rows in ((0, [(1, 1), (1, 2), (9, 1)]), (1, [(9, 5), (3, 7), (4, 1)]), (1, [(9, 5)])):
+        table.merge(spark.createDataFrame(rows, "k long, n long"), number)
+    assert sorted(map(tuple, read_keyed_table(spark, root, "k long, n long").collect())) == [(1, 3), (4, 1), (9, 6)]
+
+
 def test_a_keyed_table_holds_each_key_once_and_ignores_replays(spark, dirs):
     _, root = dirs
     schema = "k string, n long"
