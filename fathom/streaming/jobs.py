@@ -43,7 +43,11 @@ def sliding_sums(panes: DataFrame, key: str, values: list[str], length_seconds:
 
     A pane raises the sums when the first window that holds it starts, and lowers them after the last one. Two such
     steps for each pane, added up in order of time, give every window's sums without a copy of the pane for each window.
+
+    Panes are few beside the windows made of them, so they are dealt over a set number of tasks, which Spark doesn't
+    lower for their small size.
     """
+    panes = panes.repartition(int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
     at = F.unix_seconds("window_start")
     steps = F.array(
         F.struct((at - length_seconds + slide_seconds).alias("at"), *(F.col(v).alias(v) for v in values)),

@@ -192,6 +192,12 @@ def test_sliding_sums_equal_a_sum_for_every_window(spark, length):
     assert {(r["start"], r["k"]): [r["n"], r["bad"]] for r in got} == want and len(got) == len(want)
 
 
+def test_windows_of_few_panes_are_made_by_many_tasks(spark):
+    panes = spark.range(40).select(F.timestamp_seconds(F.col("id") * 2).alias("window_start"), F.col("id").cast("string").alias("k"), F.lit(1).cast("long").alias("n"))
+    tasks = jobs.sliding_sums(panes, "k", ["n"], 600, 2).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions")) and sum(r["count"] for r in tasks) == 40 * 300
+
+
 def test_words_of_topics_with_a_prefix(spark, dirs):
     source, state = dirs
     # Made-up messages: only topics that start with "test", in this case, count.
