@@ -9,6 +9,7 @@
 * The L2 hinge loss is not differentiable; it is solved by damped Newton steps on a smoothed
   hinge whose smoothing width shrinks towards zero. Each pass folds the loss, gradient and
   (d+1) x (d+1) Hessian of every task's rows with NumPy, for a few steps of different damping.
+  The rows are kept as blocks of bytes, so that a pass hands NumPy whole matrices.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import warnings
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathom.operators.linear_model import LinearModel
-from fathom.operators.moments import feature_moments, fold_rows
+from fathom.operators.moments import as_arrays, feature_moments, fold_rows
 
 
 class NotConverged(UserWarning):
@@ -178,30 +180,73 @@ class _Damped:
             self._propose(self.dampings[-1] * 10 / DAMPINGS[0])
 
 
-def _hinge_fold_many(tasks: list[HingeTask], points: list[list[np.ndarray]], deltas: list[float], d: int):
-    """Per Arrow batch: loss, row count, gradient and Hessian of each task at each of its points."""
+#: Rows of a block, whose margins at all points fit a core's cache.
+BLOCK_ROWS = 2000
+
+
+class _Scales:
+    """One scaling for the shared rows, and for each task the matrix that leads from it to the task's own."""
+
+    def __init__(self, tasks: list[HingeTask], d: int):
+        shifts = [np.zeros(d) if t.shift is None else np.asarray(t.shift, dtype=float) for t in tasks]
+        factors = [np.ones(d) if t.shift is None else np.asarray(t.factor, dtype=float) for t in tasks]
+        self.shift, largest = shifts[0], np.max(factors, axis=0)
+        self.factor = np.where(largest > 0, largest, 1.0)
+        self.to_task = []
+        for shift, factor in zip(shifts, factors):
+            matrix = np.diag(np.append(factor / self.factor, 1.0))
+            matrix[d, :d] = (self.shift - shift) * factor
+            self.to_task.append(matrix)
+
+
+def _as_blocks(rows: DataFrame, scales: _Scales) -> DataFrame:
+    """``x`` (scaled, with a last column of ones), ``y`` and ``g`` of up to BLOCK_ROWS rows as the bytes of one."""
+    shift, factor = scales.shift, scales.factor
+
+    def pack(batches):
+        for batch in batches:
+            columns = as_arrays(batch)
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                part = {name: values[at : at + BLOCK_ROWS] for name, values in columns.items()}
+                x = np.hstack([(part["x"] - shift) * factor, np.ones((len(part["x"]), 1))])
+                group = part.get("g", np.full(len(x), -1))
+                blocks = [x, part["y"], group]
+                yield pa.RecordBatch.from_arrays([pa.array([b.astype(np.float64).tobytes()], pa.binary()) for b in blocks], ["x", "y", "g"])
+
+    return rows.mapInArrow(pack, "x binary, y binary, g binary")
+
+
+def _hinge_fold_many(tasks: list[HingeTask], to_task: list[np.ndarray], points: list[list[np.ndarray]], deltas: list[float], d: int):
+    """Per Arrow batch of blocks: loss, row count, gradient and Hessian of each task at each of its points."""
     p = d + 1
+    counts = [len(thetas) for thetas in points]
+    matrices = np.repeat(np.array(to_task), counts, axis=0)
+    shared = np.array([m @ theta for m, theta in zip(matrices, (theta for thetas in points for theta in thetas))])
+    delta = np.repeat(deltas, counts)[:, None]
+
+    def fold_block(x: np.ndarray, y: np.ndarray, group: np.ndarray) -> np.ndarray:
+        keep = np.array([np.ones(len(x), dtype=bool) if t.group is None else group != t.group for t in tasks])
+        sign = np.repeat([np.where(y == t.positive, 1.0, -1.0) for t in tasks], counts, axis=0)
+        z = np.where(np.repeat(keep, counts, axis=0), 1.0 - sign * (shared @ x.T), 0.0)
+        slope = np.clip(z / delta, 0.0, 1.0)
+        out = np.empty((len(shared), 2 + p + p * p))
+        out[:, 0] = (slope * (z - slope * delta / 2)).sum(axis=1)
+        out[:, 1] = np.repeat(keep.sum(axis=1), counts)
+        out[:, 2 : 2 + p] = -(slope * sign) @ x
+        for i, curved in enumerate((slope > 0) & (slope < 1)):
+            near = x[curved]
+            out[i, 2 + p :] = (near.T @ near).ravel() / delta[i]
+        return out
 
     def fold_batch(columns) -> np.ndarray:
-        raw, y, grp = columns["x"], columns["y"], columns.get("g")
-        out = []
-        for task, thetas, delta in zip(tasks, points, deltas):
-            keep = np.ones(len(raw), dtype=bool) if task.group is None else grp != task.group
-            x = raw[keep]
-            if task.shift is not None:
-                x = (x - task.shift) * task.factor
-            xt = np.hstack([x, np.ones((len(x), 1))])
-            s = np.where(y[keep] == task.positive, 1.0, -1.0)
-            for theta in thetas:
-                z = 1.0 - s * (xt @ theta)
-                quad = (z > 0) & (z < delta)
-                lin = z >= delta
-                loss = (np.where(quad, z * z / (2 * delta), 0.0) + np.where(lin, z - delta / 2, 0.0)).sum()
-                xq = xt[quad]
-                out += [[loss, len(x)], -((np.where(quad, z / delta, 0.0) + lin) * s) @ xt, ((xq.T @ xq) / delta).ravel()]
-        return np.concatenate(out)
-
-    return fold_batch, (2 + p + p * p) * sum(len(thetas) for thetas in points)
+        blocks = ([np.frombuffer(b) for b in row] for row in zip(columns["x"], columns["y"], columns["g"]))
+        out = sum(fold_block(x.reshape(-1, p), y, group) for x, y, group in blocks)
+        for i, m in enumerate(matrices):
+            out[i, 2 : 2 + p] = out[i, 2 : 2 + p] @ m
+            out[i, 2 + p :] = (m.T @ out[i, 2 + p :].reshape(p, p) @ m).ravel()
+        return out.ravel()
+
+    return fold_batch, (2 + p + p * p) * len(shared)
 
 
 def _penalised(part: np.ndarray, theta: np.ndarray, delta: float, lam: float, l1: float):
@@ -230,7 +275,8 @@ def hinge_l2_many(rows: DataFrame, d: int, lam: float, tasks: list[HingeTask],
     the smoothed objective, gradient and Hessian of every unfinished task, so k tasks cost the
     passes of the slowest one rather than k times as many.
     """
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    scales = _Scales(tasks, d)
+    cached = _as_blocks(rows, scales).persist(StorageLevel.MEMORY_AND_DISK)
     solvers = [_Damped(d, deltas, newton_steps) for _ in tasks]
     try:
         while True:
@@ -238,7 +284,7 @@ def hinge_l2_many(rows: DataFrame, d: int, lam: float, tasks: list[HingeTask],
             if not active:
                 break
             fold_batch, total_size = _hinge_fold_many(
-                [tasks[i] for i in active], [solvers[i].points for i in active], [solvers[i].delta for i in active], d
+                [tasks[i] for i in active], [scales.to_task[i] for i in active], [solvers[i].points for i in active], [solvers[i].delta for i in active], d
             )
             parts = iter(fold_rows(cached, fold_batch, total_size).reshape(-1, 2 + (d + 1) + (d + 1) ** 2))
             for i in active:

@@ -21,7 +21,7 @@ from fathom.operators.scale import fit_unit_std
 from fathom.operators.wide_pca import fit_wide_pca, project_wide
 from fathom.plans import inputs, models
 from fathom.session import read_table, scratch_dir
-from fathom.sources.datasets import conversion_typed, song_typed, wine_typed
+from fathom.sources.datasets import conversion_typed, song_typed, wine_rows, wine_typed
 from fathom.functions.keys import seeded_unit
 from fathom.sources.libsvm import dense_features
 
@@ -201,9 +201,12 @@ def kfold_cross_val_scores(spark: SparkSession, root: str, k: int = 5) -> DataFr
     The k fold models are fitted together: each pass over the rows folds every model's
     gradient and Hessian, each with its own training rows and its own fitted scaling.
     """
-    rows = inputs.wine(spark, root)
-    rows = binarize_label(rows, inputs.GOOD_WINE_THRESHOLD).select("line_id", "label", "features")
+    # Lines compress so well that few tasks read even a large table; they are stored in more parts before they are parsed.
+    lines = read_table(spark, root, "wine_lines").repartition("line_id").persist()
+    rows = binarize_label(wine_rows(lines), inputs.GOOD_WINE_THRESHOLD).select("line_id", "label", "features").persist()
     folded = split.kfold_assign(rows, "line_id", k=k).cache()
+    rows.unpersist()
+    lines.unpersist()
     scalers = [scale.fit_zscore(folded.where(F.col("fold") != f), inputs.WINE_D) for f in range(k)]
     tasks = [linear.HingeTask(positive=1.0, group=f, shift=sc.shift, factor=sc.factor) for f, sc in enumerate(scalers)]
     pass_rows = folded.select(F.col("features").alias("x"), F.col("label").alias("y"), F.col("fold").alias("g"))

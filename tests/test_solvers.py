@@ -196,3 +196,16 @@ def test_l1_hinge_is_not_improved_by_small_moves(spark, data_dir):
     rng = np.random.default_rng(1)
     for _ in range(200):
         assert objective(theta + rng.normal(scale=1e-3, size=theta.shape)) >= best - 1e-7
+
+
+def test_hinge_passes_read_blocks_and_scale_each_task_apart(spark):
+    rng = np.random.default_rng(3)
+    x, y, g = rng.normal(5, 3, (500, 2)), rng.integers(0, 2, 500).astype(float), rng.integers(0, 2, 500)
+    rows = spark.createDataFrame([(a.tolist(), float(b), int(c)) for a, b, c in zip(x, y, g)], "x array<double>, y double, g int").coalesce(1)
+    tasks = [linear.HingeTask(group=i, shift=x[g != i].mean(axis=0), factor=1 / x[g != i].std(axis=0)) for i in (0, 1)]
+    assert linear._as_blocks(rows, linear._Scales(tasks, 2)).count() == 1
+    deltas = (2.0, 0.2)  # a minimum is only known to the root of a double's precision
+    for i, fit in enumerate(linear.hinge_l2_many(rows, 2, 1e-2, tasks, deltas=deltas)):
+        own = [((a - tasks[i].shift) * tasks[i].factor).tolist() for a in x[g != i]]
+        alone = linear.hinge_l2(spark.createDataFrame(list(zip(own, y[g != i].tolist())), "features array<double>, label double"), 2, 1e-2, deltas=deltas)
+        np.testing.assert_allclose([*fit.weights, fit.intercept], [*alone.weights, alone.intercept], rtol=1e-6, atol=1e-7)
