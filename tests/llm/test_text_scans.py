@@ -223,3 +223,17 @@ def test_ids_by_word_equal_the_tokenizer():
     texts = [t or "" for t in ODD] + spaced + ["two\nlines of, words.\nEnd", "two\nlines", "a\t\n\tb", "x\x1c y", "é\x85è"]
     for text, ids in zip(texts, encoder.encode([t.encode() for t in texts])):
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_ids_of_random_latin_characters_equal_the_tokenizer(rng):
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["".join(rng.choices("ab'sé½7.  \n\t\r\x0b\x1f\x85\xa0", k=rng.randint(0, 12))) for _ in range(3000)]
+    for text, ids in zip(texts, encoder.encode([t.encode() for t in texts])):
+        assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_only_runs_of_white_space_need_a_split_that_looks_ahead():
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert "(?!" not in tokens.SPLIT
+    encoder.fast_with_runs = None
+    assert all(encoder.encode([b"It's one line,\nand another. ", "Más años".encode()]))
